@@ -44,8 +44,11 @@ def strip_ws(t: Column | str) -> Column:
 
 
 def rstrip_ws(t: Column | str) -> Column:
-    """``t.rstrip()`` with Python's whitespace set."""
-    return F.call_function("rtrim", _col(t), F.lit(PY_WHITESPACE))
+    """``t.rstrip()`` with Python's whitespace set.
+
+    Spark's two-argument SQL ``rtrim`` takes the characters to remove first.
+    """
+    return F.call_function("rtrim", F.lit(PY_WHITESPACE), _col(t))
 
 
 def last_char(t: Column | str) -> Column:
