@@ -57,7 +57,7 @@ def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _read_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    whole = spark.read.option("wholetext", True).text(paths).select(
+    whole = spark.read.text(paths, wholetext=True).select(
         "value",
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_size").alias("file_size"),
