@@ -23,10 +23,10 @@ def truncation_flags(spark: SparkSession, folder: str) -> DataFrame:
 def truncation_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fires over successful replies with a body: one row per rule."""
     r = _ok_replies(spark, folder, "body").filter(F.col("body").isNotNull())
-    t = F.col("body")
-    sums = r.agg(
+    flags = TR.truncation_flags(r, "body")
+    sums = flags.agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(rule(t)).alias(name) for name, rule in TR.RULES],
+        *[F.count_if(name).alias(name) for name in TR.RULE_NAMES],
     )
     stack = ", ".join(f"'{n}', `{n}`" for n in TR.RULE_NAMES)
     out = sums.selectExpr("_n", f"stack({len(TR.RULE_NAMES)}, {stack}) as (rule, replies)")
@@ -40,8 +40,9 @@ def truncation_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
 def truncation_rate_by_preset(spark: SparkSession, folder: str) -> DataFrame:
     """Share of successful replies that look cut off, per preset (null preset is a group)."""
     r = _ok_replies(spark, folder, "preset", "body").filter(F.col("body").isNotNull())
+    r = TR.with_is_truncated(r, "body")
     g = r.groupBy("preset").agg(
-        F.count(F.lit(1)).alias("replies"), F.count_if(TR.is_truncated("body")).alias("truncated")
+        F.count(F.lit(1)).alias("replies"), F.count_if("is_truncated").alias("truncated")
     )
     return g.withColumn("rate", F.try_divide(F.col("truncated"), F.col("replies")))
 
@@ -51,8 +52,9 @@ def truncation_by_day(spark: SparkSession, folder: str) -> DataFrame:
     r = _ok_replies(spark, folder, "body", "replied_at").filter(
         F.col("body").isNotNull() & F.col("replied_at").isNotNull()
     )
+    r = TR.with_is_truncated(r, "body")
     g = r.groupBy(F.to_date("replied_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("replies"), F.count_if(TR.is_truncated("body")).alias("truncated")
+        F.count(F.lit(1)).alias("replies"), F.count_if("is_truncated").alias("truncated")
     )
     return g.withColumn("rate", F.try_divide(F.col("truncated"), F.col("replies")))
 
@@ -61,8 +63,7 @@ def instruction_output_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Training records whose reference answer looks cut off, with the rules that fired."""
     rows = read_table(spark, folder, "instruction_rows").select("row_id", "source_file", "output")
     rows = rows.filter(F.col("output").isNotNull())
-    flags = [rule(F.col("output")) for _, rule in TR.RULES]
-    out = rows.withColumn("reasons", TR.reasons(flags))
+    out = TR.with_reasons(rows, "output")
     return out.filter(F.size("reasons") > 0).select("row_id", "source_file", "reasons")
 
 

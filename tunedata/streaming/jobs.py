@@ -63,8 +63,9 @@ def routed_prompts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def hourly_truncation(stream: DataFrame) -> DataFrame:
     """Per hour of ``replied_at``: successful replies and the cut-off ones (no watermark: late rows count)."""
     ok = stream.filter((F.col("status_code") == 200) & F.col("body").isNotNull() & F.col("replied_at").isNotNull())
+    ok = TR.with_is_truncated(ok.select("replied_at", "body"), "body")
     return ok.groupBy(F.window("replied_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("replies"), F.count_if(TR.is_truncated("body")).alias("truncated")
+        F.count(F.lit(1)).alias("replies"), F.count_if("is_truncated").alias("truncated")
     ).select(F.col("w.start").alias("window_start"), "replies", "truncated")
 
 
