@@ -192,6 +192,30 @@ def test_keyed_table_merge(spark, tmp_out):
     assert got == [(1, 10, 1, 2), (2, 11, 4, 3)]
 
 
+def test_keyed_table_compaction_matches_brute_force(spark, tmp_out):
+    import random
+
+    rnd = random.Random(7)
+    batches = [
+        [(rnd.randint(0, 5), rnd.choice([None, 1, 2, 3]), i * 10 + j, rnd.randint(0, 3)) for j in range(6)]
+        for i in range(7)
+    ]
+    schema = "k int, ts int, id int, n int"
+    compacted = KeyedTable(spark, f"{tmp_out}/kc", ["k"], ["ts", "id"], sums=["n"], compact_every=3)
+    for i, b in enumerate(batches):
+        compacted.merge(spark.createDataFrame(b, schema), version=i)
+    rows = [r for b in batches for r in b]
+    want = []
+    for k in sorted({r[0] for r in rows}):
+        mine = [r for r in rows if r[0] == k]
+        # null ts sorts before any value; id breaks ties
+        last = max(mine, key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        want.append((k, last[1], last[2], sum(r[3] for r in mine)))
+    got = sorted(tuple(r) for r in compacted.current().collect())
+    assert got == want
+    assert any(name.startswith("base=") for name in os.listdir(f"{tmp_out}/kc"))
+
+
 class RecordingService:
     """A made-up service: 200 for even keys, 500 for keys divisible by 3, raises for 5."""
 

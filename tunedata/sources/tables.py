@@ -87,11 +87,15 @@ def keep_latest(df: DataFrame, keys: list[str], order: list[Column]) -> DataFram
 
 
 class KeyedTable:
-    """A Parquet table kept current by merging batches into it by key.
-
-    Each merge writes a new version folder ``v=<n>_<id>`` holding the merged
-    snapshot; readers take the highest committed version (the one with a
-    ``_SUCCESS`` marker). A merge tagged with a version number that already
+    """A table kept current by merging batches into it by key.
+
+    Each merge appends the batch as a delta folder ``v=<n>_<id>``; the current
+    table combines the latest compacted base with the deltas after it, keeping
+    per key the row that sorts last by ``order``. A merge therefore writes only
+    its own rows, not the whole table. Every ``compact_every`` deltas the
+    current table is written once as a new base ``base=<n>_<id>``, so readers
+    never combine more than that many deltas. Folders count only once they
+    hold a ``_SUCCESS`` marker, and a merge tagged with a version that already
     exists is skipped, which makes replaying a batch after a restart a no-op.
     Columns listed in ``sums`` are added up across merges instead of replaced
     (for example a per-key attempt count).
@@ -104,53 +108,93 @@ class KeyedTable:
         keys: list[str],
         order: list[str],
         sums: list[str] | None = None,
+        compact_every: int = 16,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.order = order
         self.sums = sums or []
+        self.compact_every = compact_every
 
-    def _committed(self) -> list[tuple[int, str]]:
+    def _committed(self, prefix: str) -> list[tuple[int, str]]:
         out = []
         for name in list_dirs(self.spark, self.path):
-            if not name.startswith("v="):
+            if not name.startswith(prefix):
                 continue
             if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(name[2:].split("_")[0]), name))
+                out.append((int(name[len(prefix):].split("_")[0]), name))
         return sorted(out)
 
     def versions(self) -> list[int]:
-        return [v for v, _ in self._committed()]
+        return [v for v, _ in self._committed("v=")]
 
-    def current(self) -> DataFrame | None:
-        c = self._committed()
-        if not c:
+    def _parts(self) -> tuple[str | None, list[str]]:
+        """The latest base folder and the delta folders merged after it."""
+        bases = self._committed("base=")
+        base_v, base = bases[-1] if bases else (-1, None)
+        deltas = [name for v, name in self._committed("v=") if v > base_v]
+        return base, deltas
+
+    def _combine(self, df: DataFrame) -> DataFrame:
+        """One row per key: the columns of the row last by ``order``, ``sums`` added up.
+
+        A single aggregate, combined on the map side, so a key with many rows
+        is reduced before the shuffle.
+        """
+        rest = [c for c in df.columns if c not in self.keys and c not in self.sums]
+        winner = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in self.order]))
+        aggs = [winner.alias("_w")] + [
+            F.sum(c).cast(df.schema[c].dataType).alias(c) for c in self.sums
+        ]
+        out = df.groupBy(*self.keys).agg(*aggs)
+        return out.select(
+            *[F.col(f"_w.{c}").alias(c) if c in rest else F.col(c) for c in df.columns]
+        )
+
+    def _read(self, base: str | None, deltas: list[str]) -> DataFrame | None:
+        folders = ([base] if base else []) + deltas
+        if not folders:
             return None
-        return self.spark.read.parquet(f"{self.path}/{c[-1][1]}")
+        parts = [self.spark.read.parquet(f"{self.path}/{f}") for f in folders]
+        cols = parts[0].columns
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p.select(*cols))
+        return merged
+
+    def current(self) -> DataFrame | None:
+        base, deltas = self._parts()
+        if not deltas:
+            return None if base is None else self.spark.read.parquet(f"{self.path}/{base}")
+        return self._combine(self._read(base, deltas))
 
     def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Merge ``batch`` into the table; the row that sorts last by ``order`` wins per key.
+        """Append ``batch`` as delta ``version`` (next free one when None).
 
-        The new snapshot goes to a fresh folder, so a merge that dies half way
-        leaves the previous version intact and is simply retried.
+        The delta goes to a fresh folder, so a merge that dies half way leaves
+        the table as it was and is simply retried.
         """
-        committed = self._committed()
-        have = [v for v, _ in committed]
+        have = self.versions()
         if version is None:
             version = (have[-1] + 1) if have else 0
         if version in have:
             return version
-        prev = [name for v, name in committed if v < version]
-        merged = batch
-        if prev:
-            cur = self.spark.read.parquet(f"{self.path}/{prev[-1]}")
-            merged = cur.unionByName(batch.select(*cur.columns))
-        if self.sums:
-            w = Window.partitionBy(*self.keys)
-            merged = merged.withColumns({c: F.sum(c).over(w).cast(merged.schema[c].dataType) for c in self.sums})
-        merged = keep_latest(merged, self.keys, [F.col(c) for c in self.order])
-        merged.write.mode("errorifexists").parquet(
+        base, deltas = self._parts()
+        cols = self._read(base, deltas).columns if (base or deltas) else batch.columns
+        batch.select(*cols).write.mode("errorifexists").parquet(
             f"{self.path}/v={version:09d}_{uuid.uuid4().hex[:8]}"
         )
+        if len(deltas) + 1 >= self.compact_every:
+            self.compact(version)
         return version
+
+    def compact(self, version: int | None = None) -> None:
+        """Write the current table once as a base, so later reads skip the deltas it holds."""
+        base, deltas = self._parts()
+        if not deltas:
+            return
+        version = version if version is not None else self.versions()[-1]
+        self._combine(self._read(base, deltas)).write.mode("errorifexists").parquet(
+            f"{self.path}/base={version:09d}_{uuid.uuid4().hex[:8]}"
+        )
