@@ -7,7 +7,10 @@ import math
 import os
 import sys
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -237,3 +240,12 @@ def test_batch_chat_records_every_outcome(spark):
     assert {r.attempt for r in got.values()} == {1}
 
 
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text()), max_size=40), st.integers(0, 5))
+def test_byte_tokenizer_arrow_matches_utf8_bytes(texts, skip):
+    arr = pa.array(texts, type=pa.string()).slice(min(skip, len(texts)))
+    got = ByteTokenizer(eos_id=300).encode_arrow(arr).to_pylist()
+    want = [None if t is None else [*t.encode("utf-8"), 300] for t in arr.to_pylist()]
+    assert got == want

@@ -19,6 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -48,18 +49,26 @@ class ByteTokenizer:
         self.pad_id = pad_id
 
     def encode_arrow(self, texts: pa.Array) -> pa.ListArray:
-        vals = texts.to_pylist()
-        enc = [None if t is None else t.encode("utf-8") for t in vals]
-        n = len(enc)
-        sizes = np.fromiter((0 if e is None else len(e) + 1 for e in enc), dtype=np.int64, count=n)
+        """Ids read straight from the UTF-8 bytes of the Arrow column, with no per-row Python."""
+        if isinstance(texts, pa.ChunkedArray):
+            texts = texts.combine_chunks()
+        n = len(texts)
+        present = texts.is_valid().to_numpy(zero_copy_only=False)
+        # Null texts become empty strings, so the data buffer holds exactly the
+        # bytes of the present texts, back to back and in row order.
+        filled = pc.fill_null(texts.cast(pa.large_string()), "")
+        raw = np.frombuffer(filled.buffers()[1], dtype=np.int64)[filled.offset : filled.offset + n + 1]
+        data_buf = filled.buffers()[2]
+        data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, dtype=np.uint8)
+        body = data[raw[0] : raw[-1]] if n else data[:0]
+        sizes = np.where(present, np.diff(raw) + 1, 0)
         offsets = np.zeros(n + 1, dtype=np.int64)
         np.cumsum(sizes, out=offsets[1:])
         out = np.empty(int(offsets[-1]), dtype=np.int32)
-        present = np.array([e is not None for e in enc], dtype=bool)
         eos_pos = offsets[1:][present] - 1
-        body = np.ones(len(out), dtype=bool)
-        body[eos_pos] = False
-        out[body] = np.frombuffer(b"".join(e for e in enc if e is not None), dtype=np.uint8)
+        is_body = np.ones(len(out), dtype=bool)
+        is_body[eos_pos] = False
+        out[is_body] = body
         out[eos_pos] = self.eos_id
         return pa.ListArray.from_arrays(
             pa.array(offsets.astype(np.int32)), pa.array(out), mask=pa.array(~present)
