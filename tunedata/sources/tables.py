@@ -152,16 +152,10 @@ class KeyedTable:
             *[F.col(f"_w.{c}").alias(c) if c in rest else F.col(c) for c in df.columns]
         )
 
-    def _read(self, base: str | None, deltas: list[str]) -> DataFrame | None:
+    def _read(self, base: str | None, deltas: list[str]) -> DataFrame:
+        """All given folders as one scan; Parquet matches their columns by name."""
         folders = ([base] if base else []) + deltas
-        if not folders:
-            return None
-        parts = [self.spark.read.parquet(f"{self.path}/{f}") for f in folders]
-        cols = parts[0].columns
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p.select(*cols))
-        return merged
+        return self.spark.read.parquet(*[f"{self.path}/{f}" for f in folders])
 
     def current(self) -> DataFrame | None:
         base, deltas = self._parts()
@@ -180,9 +174,8 @@ class KeyedTable:
             version = (have[-1] + 1) if have else 0
         if version in have:
             return version
-        base, deltas = self._parts()
-        cols = self._read(base, deltas).columns if (base or deltas) else batch.columns
-        batch.select(*cols).write.mode("errorifexists").parquet(
+        _, deltas = self._parts()
+        batch.write.mode("errorifexists").parquet(
             f"{self.path}/v={version:09d}_{uuid.uuid4().hex[:8]}"
         )
         if len(deltas) + 1 >= self.compact_every:
