@@ -240,6 +240,16 @@ def test_batch_chat_records_every_outcome(spark):
     assert {r.attempt for r in got.values()} == {1}
 
 
+def test_batch_chat_concurrency_keeps_rows_aligned(spark):
+    keys = list(range(1, 200))
+    req = spark.createDataFrame(
+        [(k, json.dumps({"model": "m", "messages": [{"role": "user", "content": f"q{k}"}]})) for k in keys],
+        "prompt_id long, request string",
+    )
+    seq = sorted(tuple(r) for r in batch_chat(req, "request", "prompt_id", RecordingService, partitions=3).collect())
+    par = batch_chat(req, "request", "prompt_id", RecordingService, partitions=3, concurrency=8)
+    assert sorted(tuple(r) for r in par.collect()) == seq
+    assert len(seq) == len(keys)
 
 
 @settings(max_examples=200, deadline=None)
