@@ -252,6 +252,43 @@ def test_batch_chat_concurrency_keeps_rows_aligned(spark):
     assert len(seq) == len(keys)
 
 
+class CrashOnceService:
+    """A made-up service that logs every call to a file and kills its task once, at key 40."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def send(self, request_json, key, attempt):
+        with open(os.path.join(self.folder, "calls.txt"), "a") as f:
+            f.write(f"{key}\n")
+        marker = os.path.join(self.folder, "crashed")
+        if key == 40 and not os.path.exists(marker):
+            open(marker, "w").close()
+            raise KeyboardInterrupt("task lost")
+        return 200, f"ok {key}"
+
+
+def test_batch_chat_journal_skips_recorded_sends_on_rerun(spark, tmp_out):
+    keys = list(range(1, 121))
+    req = spark.createDataFrame([(k, f"q{k}") for k in keys], "prompt_id long, request string")
+    calls = os.path.join(tmp_out, "svc")
+    os.makedirs(calls)
+
+    def factory():
+        return CrashOnceService(calls)
+
+    journal = f"{tmp_out}/journal"
+    with pytest.raises(Exception):
+        batch_chat(req, "request", "prompt_id", factory, partitions=3, journal=journal, journal_every=1).collect()
+    rows = batch_chat(req, "request", "prompt_id", factory, partitions=3, journal=journal, journal_every=1).collect()
+    assert sorted(r.prompt_id for r in rows) == keys
+    assert all(r.status_code == 200 and r.body == f"ok {r.prompt_id}" for r in rows if r.prompt_id != 40)
+    with open(os.path.join(calls, "calls.txt")) as f:
+        sent = [int(x) for x in f.read().split()]
+    # Key 40 was sent once before the crash and once on the rerun; nothing else repeats.
+    assert sorted(sent) == sorted(keys + [40])
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text()), max_size=40), st.integers(0, 5))
 def test_byte_tokenizer_arrow_matches_utf8_bytes(texts, skip):

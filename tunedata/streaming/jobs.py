@@ -167,6 +167,8 @@ def start_chat_dispatch(stream: DataFrame, out_dir: str, transport_factory, avai
     Repeated deliveries are dropped by keyed state before the send; each
     batch's outcomes go to ``outcomes/batch=<id>``, and a batch whose folder
     is already committed is not sent again when it is replayed on restart.
+    Sends are journaled per batch, so a batch replayed after dying half way
+    sends only the prompts it had not yet recorded.
     """
     spark = stream.sparkSession
     _use_rocksdb(spark)
@@ -177,7 +179,9 @@ def start_chat_dispatch(stream: DataFrame, out_dir: str, transport_factory, avai
         target = f"{out_dir}/outcomes/batch={batch_id}"
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
-        write_table(batch_chat(batch, "request", "prompt_id", transport_factory), target)
+        journal = f"{out_dir}/journal/batch={batch_id}"
+        sent = batch_chat(batch, "request", "prompt_id", transport_factory, journal=journal)
+        write_table(sent, target)
 
     return _writer(req, f"{out_dir}/_checkpoints/dispatch", available_now).foreachBatch(send).start()
 
