@@ -37,6 +37,29 @@ def truncation_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def truncation_rules_by_preset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per preset and rule: successful replies with a body where the rule fired, and their share.
+
+    Every preset with such replies gets all nine rules (zero counts kept), and
+    a null preset is its own group. One aggregate per preset, combined on the
+    map side, so a preset holding most replies costs no more than the others.
+    """
+    r = _ok_replies(spark, folder, "preset", "body").filter(F.col("body").isNotNull())
+    flags = TR.truncation_flags(r, "body")
+    sums = flags.groupBy("preset").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(name).alias(name) for name in TR.RULE_NAMES],
+    )
+    stack = ", ".join(f"'{n}', `{n}`" for n in TR.RULE_NAMES)
+    out = sums.selectExpr("preset", "_n", f"stack({len(TR.RULE_NAMES)}, {stack}) as (rule, replies)")
+    return out.select(
+        "preset",
+        "rule",
+        F.col("replies").cast("bigint").alias("replies"),
+        F.try_divide(F.col("replies"), F.col("_n")).cast("double").alias("share"),
+    )
+
+
 def truncation_rate_by_preset(spark: SparkSession, folder: str) -> DataFrame:
     """Share of successful replies that look cut off, per preset (null preset is a group)."""
     r = _ok_replies(spark, folder, "preset", "body").filter(F.col("body").isNotNull())
