@@ -67,12 +67,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, p = _hadoop_fs(spark, path)
-    if not fs.exists(p):
+def committed_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` holding a ``_SUCCESS`` marker, from one glob listing."""
+    fs, _ = _hadoop_fs(spark, path)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    if found is None:
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return sorted(s.getPath().getParent().getName() for s in found)
 
 
 def keep_latest(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -118,13 +120,8 @@ class KeyedTable:
         self.compact_every = compact_every
 
     def _committed(self, prefix: str) -> list[tuple[int, str]]:
-        out = []
-        for name in list_dirs(self.spark, self.path):
-            if not name.startswith(prefix):
-                continue
-            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(name[len(prefix):].split("_")[0]), name))
-        return sorted(out)
+        names = committed_dirs(self.spark, self.path)
+        return sorted((int(n[len(prefix):].split("_")[0]), n) for n in names if n.startswith(prefix))
 
     def versions(self) -> list[int]:
         return [v for v, _ in self._committed("v=")]

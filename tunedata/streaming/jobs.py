@@ -15,7 +15,7 @@ from tunedata.functions.routing import route_by_input
 from tunedata.operators.chat import batch_chat
 from tunedata.operators.encoding import ByteTokenizer, causal_examples, pad_value, tokenize
 from tunedata.sources.dataset import dataset_size
-from tunedata.sources.tables import KeyedTable, list_dirs, path_exists, write_table
+from tunedata.sources.tables import KeyedTable, committed_dirs, path_exists, write_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -188,7 +188,7 @@ def start_chat_dispatch(stream: DataFrame, out_dir: str, transport_factory, avai
 
 def chat_dispatch_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
     base = f"{out_dir}/outcomes"
-    done = [f"{base}/{d}" for d in list_dirs(spark, base) if path_exists(spark, f"{base}/{d}/_SUCCESS")]
+    done = [f"{base}/{d}" for d in committed_dirs(spark, base)]
     if not done:
         return None
     return spark.read.option("basePath", base).parquet(*done).select("prompt_id", "status_code", "body", "error")
