@@ -42,15 +42,32 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
 
 # Routing --------------------------------------------------------------------
 
-def routed_prompts(stream: DataFrame) -> DataFrame:
+def distinct_deliveries(stream: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """Each prompt_id once across batches and restarts, by keyed streaming state.
+
+    By default every prompt_id seen is kept in state, which is exact however
+    late a repeat arrives but grows with the number of prompts. With
+    ``dedupe_within`` (for example ``"24 hours"``) the state is bounded by a
+    watermark on ``ingested_at``: a repeat is dropped when it arrives within
+    that delay of the first copy, and rows older than the watermark are
+    treated as late and dropped.
+    """
+    if dedupe_within:
+        return stream.withWatermark("ingested_at", dedupe_within).dropDuplicatesWithinWatermark(["prompt_id"])
+    return stream.dropDuplicates(["prompt_id"])
+
+
+def routed_prompts(stream: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Each prompt once (repeats dropped across batches via keyed state), with its preset."""
-    d = stream.dropDuplicates(["prompt_id"])
+    d = distinct_deliveries(stream, dedupe_within)
     return d.select("prompt_id", route_by_input("text", "preference").alias("preset"), "received_at")
 
 
-def start_route_prompts(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_route_prompts(
+    stream: DataFrame, out_dir: str, available_now: bool = True, dedupe_within: str | None = None
+) -> StreamingQuery:
     _use_rocksdb(stream.sparkSession)
-    w = _writer(routed_prompts(stream), f"{out_dir}/_checkpoints/routed", available_now)
+    w = _writer(routed_prompts(stream, dedupe_within), f"{out_dir}/_checkpoints/routed", available_now)
     return w.format("parquet").outputMode("append").option("path", f"{out_dir}/routed").start()
 
 
@@ -161,7 +178,9 @@ def incremental_encoding_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Chat dispatch --------------------------------------------------------------
 
-def start_chat_dispatch(stream: DataFrame, out_dir: str, transport_factory, available_now: bool = True) -> StreamingQuery:
+def start_chat_dispatch(
+    stream: DataFrame, out_dir: str, transport_factory, available_now: bool = True, dedupe_within: str | None = None
+) -> StreamingQuery:
     """Send each new prompt once and record its outcome.
 
     Repeated deliveries are dropped by keyed state before the send; each
@@ -172,7 +191,7 @@ def start_chat_dispatch(stream: DataFrame, out_dir: str, transport_factory, avai
     """
     spark = stream.sparkSession
     _use_rocksdb(spark)
-    fresh = stream.filter(F.col("text").isNotNull()).dropDuplicates(["prompt_id"])
+    fresh = distinct_deliveries(stream.filter(F.col("text").isNotNull()), dedupe_within)
     req = fresh.select("prompt_id", chat_request_json("model", "text").alias("request"))
 
     def send(batch: DataFrame, batch_id: int) -> None:
