@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from tunedata.functions.routing import route_by_input
 from tunedata.streaming import jobs
@@ -21,6 +23,9 @@ RATING_SCHEMA = (
 )
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
 
+# The test service below runs in Python workers; ship this module by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _prompt(pid, text, pref=None, minute=0):
     at = T0 + dt.timedelta(minutes=minute)
@@ -117,3 +122,54 @@ def test_truncation_monitor_counts_every_reply_once(spark, tmp_out):
         T0: (3, 2),
         T0 + dt.timedelta(hours=1): (1, 0),
     }
+
+
+class CountingService:
+    """A made-up service that logs each call's key to a file and echoes the prompt."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def send(self, request_json, key, attempt):
+        with open(os.path.join(self.folder, "calls.txt"), "a") as f:
+            f.write(f"{key}\n")
+        return 200, "ok"
+
+
+def test_chat_dispatch_calls_each_prompt_once_across_restart(spark, tmp_out):
+    calls = f"{tmp_out}/svc"
+    os.makedirs(calls)
+
+    def factory():
+        return CountingService(calls)
+
+    out = f"{tmp_out}/out"
+    _run_two_phases(
+        spark, tmp_out, [PHASE_ONE, PHASE_TWO], PROMPT_SCHEMA, lambda s: jobs.start_chat_dispatch(s, out, factory)
+    )
+    with open(os.path.join(calls, "calls.txt")) as f:
+        sent = sorted(int(x) for x in f.read().split())
+    with_text = sorted({r[0] for files in (PHASE_ONE, PHASE_TWO) for fl in files for r in fl if r[2] is not None})
+    assert sent == with_text
+    got = sorted((r.prompt_id, r.status_code) for r in jobs.chat_dispatch_table(spark, out).collect())
+    assert got == [(k, 200) for k in with_text]
+
+
+def test_incremental_encoding_appends_each_row_once(spark, tmp_out):
+    schema = "row_id long, instruction string, input string, output string, system string"
+    # Made-up records, including a null output, an empty input and a long answer.
+    phases = [
+        [[(1, "Q1", "", "A1", None), (2, "Q2", " ", None, None)], [(3, "问", "上下文", "答" * 200, None)]],
+        [[(4, "Q4", None, "A4", "sys")], [(5, "", "", "", None)]],
+    ]
+    out = f"{tmp_out}/out"
+    _run_two_phases(spark, tmp_out, phases, schema, lambda s: jobs.start_incremental_encoding(s, out, max_length=16))
+    got = {r.row_id: r for r in jobs.incremental_encoding_table(spark, out).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5]
+    assert jobs.incremental_encoding_table(spark, out).count() == 5
+    for rid, ins, inp, outp, _ in (r for p in phases for f in p for r in f):
+        prompt = "用户：" + ins + (("\n" + inp) if inp else "") + "\n助手：" + (outp if outp is not None else "None")
+        ids = [*prompt.encode("utf-8"), 256][:16]
+        ids += [257] * (16 - len(ids))
+        assert got[rid].input_ids == ids == got[rid].labels
+        assert got[rid].attention_mask == [1 if i < min(len(prompt.encode("utf-8")) + 1, 16) else 0 for i in range(16)]
