@@ -33,12 +33,18 @@ def final_attempt_per_prompt(spark: SparkSession, folder: str, out_dir: str | No
 
     The winner is the highest ``attempt``, then latest ``sent_at``, then larger
     ``reply_id``; ``attempts`` accumulates the prompt's rows across merges.
+    Each attempt row is merged as it is, with ``attempts`` 1 and its outcome,
+    so the table's one aggregate picks the winner and counts the rows.
     """
     out_dir = out_dir or workspace(spark, "final_attempt_per_prompt")
     table = KeyedTable(
         spark, f"{out_dir}/results", ["prompt_id"], ["attempt", "sent_at", "reply_id"], sums=["attempts"]
     )
-    table.merge(final_attempts(_replies(spark, folder)))
+    rows = _replies(spark, folder).select(
+        "prompt_id", "reply_id", "attempt", "sent_at", "status_code", "body", "error",
+        F.lit(1).alias("attempts"), outcome("status_code").alias("outcome"),
+    )
+    table.merge(rows)
     return table.current().select(
         "prompt_id", "reply_id", "attempt", "attempts", "status_code", "outcome", "body", "error"
     )
