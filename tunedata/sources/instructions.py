@@ -9,6 +9,10 @@ Numbering works without a global sort: each file split's rows carry
 ``monotonically_increasing_id()`` values that are consecutive within the
 split, so a small table of per-split counts (one row per split) gives every
 split its starting offset, and a join adds it back.
+
+The JSON is parsed once: the parsed rows are written as Parquet to the job's
+workspace, and both the per-split counts and the numbered result read that
+table instead of parsing the files again.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tunedata.sources.tables import workspace, write_table
+
 RECORD_FIELDS = ["instruction", "input", "output", "system"]
 RECORD_SCHEMA = StructType([StructField(c, StringType(), True) for c in RECORD_FIELDS])
 _CORRUPT = "_corrupt_record"
@@ -79,7 +85,9 @@ def _read_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
     return good_rows.unionByName(bad_rows)
 
 
-def read_instructions(spark: SparkSession, root: str, layouts: dict[str, str]) -> DataFrame:
+def read_instructions(
+    spark: SparkSession, root: str, layouts: dict[str, str], out_dir: str | None = None
+) -> DataFrame:
     """Read instruction files under ``root`` into a table numbered in file order.
 
     ``layouts`` maps each file's path relative to ``root`` to ``'lines'``
@@ -89,7 +97,8 @@ def read_instructions(spark: SparkSession, root: str, layouts: dict[str, str]) -
     key reads as null. The schema is declared, never inferred.
 
     Raises :class:`MalformedInstructionFile`, naming the files, when any file
-    is not valid JSON of its layout; nothing is returned in that case.
+    is not valid JSON of its layout; nothing is returned in that case. The
+    parsed rows are kept under ``out_dir`` (a fresh workspace by default).
     """
     base = root.rstrip("/")
     base_path = _uri_path(spark, base)
@@ -105,14 +114,14 @@ def read_instructions(spark: SparkSession, root: str, layouts: dict[str, str]) -
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    out_dir = out_dir or workspace(spark, "read_instructions")
+    parsed = write_table(rows, f"{out_dir}/parsed")
 
-    # One row per file split. The record fields are counted too, so the scan
-    # parses every field and a malformed record cannot hide behind pruning.
-    splits = rows.groupBy("_path", "_block").agg(
+    # One row per file split, from the parsed table's few narrow columns.
+    splits = parsed.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_seq").alias("_first"),
         F.count_if("_bad").alias("_nbad"),
-        *[F.count(c).alias(f"_c{i}") for i, c in enumerate(RECORD_FIELDS)],
     ).collect()
 
     def relative(uri: str) -> str:
@@ -131,7 +140,7 @@ def read_instructions(spark: SparkSession, root: str, layouts: dict[str, str]) -
     off = spark.createDataFrame(offsets, "_path string, _block long, source_file string, _first long, _start long")
     if len(offsets) <= _BROADCAST_SPLITS:
         off = F.broadcast(off)
-    j = rows.join(off, ["_path", "_block"], "inner")
+    j = parsed.join(off, ["_path", "_block"], "inner")
     return j.select(
         (F.col("_start") + F.col("_seq") - F.col("_first")).alias("row_id"),
         "source_file", "file_size", *RECORD_FIELDS,
