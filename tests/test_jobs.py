@@ -9,7 +9,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tunedata.plans import adapters, instructions, prompts, replies
+from tunedata.plans import adapters, audit, instructions, prompts, replies
 
 
 def _pdf(spark, folder, name):
@@ -170,3 +170,10 @@ def test_no_python_outside_encoding(spark, sf001):
     for job in (replies.final_attempt_per_prompt, prompts.routing_drift, adapters.adapter_settings_summary):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_output_audit_evaluates_rules_once(spark, sf001):
+    plan = audit.instruction_output_audit(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # The rules use rtrim; no filter may evaluate them again below the projection.
+    assert not [line for line in plan.splitlines() if "Filter" in line and "rtrim(" in line]
+    assert "Generate" in plan

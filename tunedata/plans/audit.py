@@ -87,7 +87,11 @@ def instruction_output_audit(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "instruction_rows").select("row_id", "source_file", "output")
     rows = rows.filter(F.col("output").isNotNull())
     out = TR.with_reasons(rows, "output")
-    return out.filter(F.size("reasons") > 0).select("row_id", "source_file", "reasons")
+    # Keep flagged rows by exploding a one-element array that is null for the
+    # rest: a filter on the reasons list would be pushed below the projection
+    # that computes it and evaluate every rule twice per row.
+    kept = F.explode(F.when(F.size("reasons") > 0, F.array("reasons")))
+    return out.select("row_id", "source_file", kept.alias("reasons"))
 
 
 def audit_replies(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
