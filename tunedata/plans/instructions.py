@@ -30,6 +30,9 @@ SEED = 42
 # Candidate training windows: powers of two from 64 to 65,536 ids.
 WINDOW_CANDIDATES = [2**i for i in range(6, 17)]
 COVERAGE_TARGET = 0.95
+# Codec of the encoded-example tables: their small integer ids compress far
+# better, and here write faster, with zstd than with the default snappy.
+EXAMPLES_CODEC = "zstd"
 
 INSTRUCTION_COLUMNS = ["row_id", "source_file", *RECORD_FIELDS, "loaded_at"]
 INSTRUCTION_SCHEMA = (
@@ -140,7 +143,9 @@ def encode_all_examples(
     """Write fixed-length causal examples for the whole corpus, without cap or split."""
     out_dir = out_dir or workspace(spark, "encode_all_examples")
     ex = _examples(_prompts(spark, folder).select("row_id", "prompt"), _tokenizer(tokenizer), max_length)
-    return write_table(ex.select("row_id", "input_ids", "attention_mask", "labels"), f"{out_dir}/examples")
+    return write_table(
+        ex.select("row_id", "input_ids", "attention_mask", "labels"), f"{out_dir}/examples", compression=EXAMPLES_CODEC
+    )
 
 
 def _lengths(spark, folder, tokenizer) -> DataFrame:
@@ -212,7 +217,7 @@ def prepare_sft_dataset(
     split = exact_split(capped, test_size, seed, "row_id")
     prompts = split.select("row_id", "split", format_prompt("instruction", "input", "output").alias("prompt"))
     ex = _examples(prompts, tok, max_length).select("row_id", "split", "input_ids", "attention_mask", "labels")
-    out = write_table(ex, f"{out_dir}/examples", partition_by=["split"])
+    out = write_table(ex, f"{out_dir}/examples", partition_by=["split"], compression=EXAMPLES_CODEC)
     sides = {r["split"]: r["c"] for r in out.groupBy("split").agg(F.count(F.lit(1)).alias("c")).collect()}
     log.info(
         "total=%d used=%d train=%d test=%d", total, sum(sides.values()), sides.get("train", 0), sides.get("test", 0)

@@ -43,13 +43,18 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tunedata/{job}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = None
+) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
     Reading back cuts the lineage: later steps scan the written files instead of
     recomputing (and, for side-effecting steps, re-running) the plan.
+    ``compression`` overrides the session's Parquet codec for this table.
     """
     w = df.write.mode("errorifexists")
+    if compression:
+        w = w.option("compression", compression)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -169,7 +169,8 @@ def start_incremental_encoding(
 ) -> StreamingQuery:
     """Append each arriving record's training example once (file sink + checkpoint)."""
     w = _writer(encoded_examples(stream, tokenizer, max_length), f"{out_dir}/_checkpoints/examples", available_now)
-    return w.format("parquet").outputMode("append").option("path", f"{out_dir}/examples").start()
+    sink = w.format("parquet").outputMode("append").option("compression", "zstd")
+    return sink.option("path", f"{out_dir}/examples").start()
 
 
 def incremental_encoding_table(spark: SparkSession, out_dir: str) -> DataFrame:
