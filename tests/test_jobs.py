@@ -177,3 +177,11 @@ def test_output_audit_evaluates_rules_once(spark, sf001):
     # The rules use rtrim; no filter may evaluate them again below the projection.
     assert not [line for line in plan.splitlines() if "Filter" in line and "rtrim(" in line]
     assert "Generate" in plan
+
+
+def test_task_disagreement_routes_each_prompt_once(spark, sf001):
+    plan = prompts.router_task_disagreement(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # The input router lower-cases the text; only one projection may run it,
+    # not a filter or a join condition as well.
+    uses = [line.strip() for line in plan.splitlines() if "lower(" in line]
+    assert len(uses) == 1 and "Project" in uses[0], uses

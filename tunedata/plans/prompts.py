@@ -93,8 +93,11 @@ def router_task_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     routes = read_table(spark, folder, "task_routes").select("task", F.col("preset").alias("task_preset"))
     j = p.join(small_side(routes), "task", "inner")
     j = j.withColumn("input_preset", route_by_input("text", "preference"))
-    d = j.filter(F.col("task_preset") != F.col("input_preset"))
-    return d.groupBy("task_preset", "input_preset").agg(F.count(F.lit(1)).alias("prompts"))
+    # Count disagreeing rows per pair and keep pairs with any: a filter on the
+    # aggregate cannot move below it, so the input route is computed once per row.
+    differs = F.col("task_preset") != F.col("input_preset")
+    g = j.groupBy("task_preset", "input_preset").agg(F.count_if(differs).alias("prompts"))
+    return g.filter(F.col("prompts") > 0)
 
 
 def preset_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
