@@ -52,13 +52,17 @@ def rstrip_ws(t: Column | str) -> Column:
 
 
 def last_char(t: Column | str) -> Column:
-    """Last code point of ``t``; ``''`` for an empty string."""
-    return F.right(_col(t), F.lit(1))
+    """Last code point of ``t``; ``''`` for an empty string.
+
+    ``substring(t, -1, 1)`` rather than ``right(t, 1)``: the latter expands to
+    a null check plus a substring, which evaluates its argument twice.
+    """
+    return F.substring(_col(t), -1, 1)
 
 
 def last_visible_char(t: Column | str) -> Column:
     """Last character that is not whitespace; ``''`` when there is none."""
-    return F.right(rstrip_ws(t), F.lit(1))
+    return F.substring(rstrip_ws(t), -1, 1)
 
 
 def char_in(ch: Column, chars: str) -> Column:
