@@ -124,18 +124,19 @@ class KeyedTable:
         self.sums = sums or []
         self.compact_every = compact_every
 
-    def _committed(self, prefix: str) -> list[tuple[int, str]]:
-        names = committed_dirs(self.spark, self.path)
+    @staticmethod
+    def _numbered(names: list[str], prefix: str) -> list[tuple[int, str]]:
         return sorted((int(n[len(prefix):].split("_")[0]), n) for n in names if n.startswith(prefix))
 
     def versions(self) -> list[int]:
-        return [v for v, _ in self._committed("v=")]
+        return [v for v, _ in self._numbered(committed_dirs(self.spark, self.path), "v=")]
 
-    def _parts(self) -> tuple[str | None, list[str]]:
-        """The latest base folder and the delta folders merged after it."""
-        bases = self._committed("base=")
+    def _parts(self, names: list[str] | None = None) -> tuple[str | None, list[str]]:
+        """The latest base folder and the delta folders merged after it (one listing)."""
+        names = committed_dirs(self.spark, self.path) if names is None else names
+        bases = self._numbered(names, "base=")
         base_v, base = bases[-1] if bases else (-1, None)
-        deltas = [name for v, name in self._committed("v=") if v > base_v]
+        deltas = [name for v, name in self._numbered(names, "v=") if v > base_v]
         return base, deltas
 
     def _combine(self, df: DataFrame) -> DataFrame:
@@ -171,12 +172,13 @@ class KeyedTable:
         The delta goes to a fresh folder, so a merge that dies half way leaves
         the table as it was and is simply retried.
         """
-        have = self.versions()
+        names = committed_dirs(self.spark, self.path)
+        have = [v for v, _ in self._numbered(names, "v=")]
         if version is None:
             version = (have[-1] + 1) if have else 0
         if version in have:
             return version
-        _, deltas = self._parts()
+        _, deltas = self._parts(names)
         batch.write.mode("errorifexists").parquet(
             f"{self.path}/v={version:09d}_{uuid.uuid4().hex[:8]}"
         )
