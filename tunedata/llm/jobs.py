@@ -9,8 +9,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tunedata.llm import archive, packing, quality_rules, sharding, simhash, token_counts, token_files
+from pyspark.sql import functions as F
+
+from tunedata.llm import (
+    archive,
+    packing,
+    passages,
+    personal_data,
+    quality_model,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+)
 from tunedata.llm.token_ids import read_tokenizer
 from tunedata.sources.tables import read_table, workspace
 
@@ -61,3 +73,36 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     stored = workspace(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_json(), stored)
     return token_files.describe_token_files(spark, stored)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark, and of which items."""
+    found = passages.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def written(spans: str):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])))
+
+    certain_kinds = F.transform("certain", lambda s: s["kind"])
+    counts = [
+        F.size(F.filter(certain_kinds, F.lit(k).__eq__)).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS)
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(written("certain"), 256).alias("base_sha256"), written("spans").alias("spans")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels outside the held-out quarter."""
+    scored = quality_model.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

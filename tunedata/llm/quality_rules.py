@@ -24,7 +24,8 @@ SKETCH_K = 4096
 #: Groups with fewer documents use the sketch of their language.
 SMALL_GROUP = 200
 #: What is compared per word, and the least distance from the middle half that counts as far.
-SHARES = {"word_chars": 4.0, "n_symbols": 0.15, "n_dup_lines": 0.1, "n_repeat_words": 0.1}
+#: Repeated words have a fixed limit of their own.
+SHARES = {"word_chars": 4.0, "n_symbols": 0.15, "n_dup_lines": 0.1}
 
 
 def repeat_words(words: list[bytes]) -> int:
