@@ -76,7 +76,7 @@ def _cut(documents: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int
               "task int, task_rank long" + ", ids array<int>" * keep_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, ranks = TextEncoder(tokenizer_json), TaskContext.get().partitionId(), Counter()
+        encoder, task, ranks = TextEncoder.shared(tokenizer_json), TaskContext.get().partitionId(), Counter()
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows: list[list] = [[] for _ in range(7 + keep_ids)]

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tunedata.llm.token_ids import MAX_WORD_CHARS, MAX_WORDS, SETTLED, UNUSUAL_SPACE, byte_letters
+from tunedata.llm.token_ids import MAX_WORD_CHARS, MAX_WORDS, SETTLED, byte_letters, plain_lines
 
 NO_PAIR = np.iinfo(np.int32).max
 
@@ -116,13 +116,12 @@ class TokenCounter:
         """Tokens of each text; a null text has none."""
         cut = []
         for text in texts:
-            if not text:
-                cut.append([])
-            elif UNUSUAL_SPACE.search(text):
+            lines = plain_lines(text) if text else []
+            if lines is None:
                 cut.append([text])
             else:  # no token crosses a single space or line break between two words
-                words = ["\n"] * text.count("\n")
-                for line in text.split("\n"):
+                words = ["\n"] * (len(lines) - 1)
+                for line in lines:
                     first, *others = line.split(" ")
                     words += [first] if first else []
                     words += [" " + w for w in others]

@@ -40,7 +40,7 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, folder: str, *,
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, start = TextEncoder.shared(tokenizer_json), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(4, "little")
         for rows in batches:
             for at in range(0, rows.num_rows, 1000):

@@ -8,16 +8,21 @@ encoded whole.
 
 from __future__ import annotations
 
-import re
 from array import array
 
-#: Runs of white space, or white space other than a space or line break.
-UNUSUAL_SPACE = re.compile(r"\s\s|[^\S \n]")
 MAX_WORDS, MAX_WORD_CHARS = 500_000, 200
 #: Letters below this code point are letters in every version of Unicode.
 SETTLED = "ɐ"
 
 
+def plain_lines(text: str) -> list[str] | None:
+    """The lines of a text whose only white space is single spaces and line breaks, else null."""
+    if "  " in text or " \n" in text or "\n " in text or "\n\n" in text:
+        return None
+    lines = text.split("\n")
+    return lines if all(map(str.isprintable, lines)) else None
+
+
 def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -31,6 +36,7 @@ class _Words(dict):
     def __init__(self, tokenizer, prefix: str):
         super().__init__()
         self.tokenizer, self.prefix, self.letters = tokenizer, prefix, byte_letters()
+        self.turned_away = 0
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > 1 and word[-1] in ".,|" and word[:-1].isalpha():
@@ -40,10 +46,14 @@ class _Words(dict):
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(unit)]).tobytes()
         else:
             ids = self.whole(self.prefix + word)
-        if len(word) <= MAX_WORD_CHARS:
-            if len(self) >= MAX_WORDS:
+        if len(self) < MAX_WORDS:
+            if len(word) <= MAX_WORD_CHARS:
+                self[word] = ids
+        else:  # early words are the common ones; start again only after many others
+            self.turned_away += 1
+            if self.turned_away > 4 * MAX_WORDS:
                 self.clear()
-            self[word] = ids
+                self.turned_away = 0
         return ids
 
     def whole(self, text: str) -> bytes:
@@ -69,13 +79,22 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if UNUSUAL_SPACE.search(text):
+        lines = plain_lines(text)
+        if lines is None:
             return self.first.whole(text)
-        first, spaced, lines = self.first, self.spaced.__getitem__, []
-        for line in text.split("\n"):
+        first, spaced, found = self.first, self.spaced.__getitem__, []
+        for line in lines:
             words = line.split(" ")
-            lines.append((first[words[0]] if words[0] else b"") + b"".join(map(spaced, words[1:])))
-        return self.newline.join(lines)
+            found.append((first[words[0]] if words[0] else b"") + b"".join(map(spaced, words[1:])))
+        return self.newline.join(found)
+
+    @classmethod
+    def shared(cls, tokenizer_json: str) -> TextEncoder:
+        """The encoder of this worker process, whose known words serve all its tasks."""
+        known = getattr(cls, "_shared", None)  # set in workers only, so it is never shipped
+        if not known or known[0] != tokenizer_json:
+            known = cls._shared = (tokenizer_json, cls(tokenizer_json))
+        return known[1]
 
 
 def read_tokenizer(path: str) -> str:
