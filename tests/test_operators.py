@@ -14,9 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tunedata.operators import sampling
-from tunedata.operators.chat import batch_chat
+from tunedata.operators.chat import HttpChatTransport, batch_chat
 from tunedata.operators.encoding import ByteTokenizer, JsonTokenizer, causal_examples, tokenize
 from tunedata.sources.dataset import write_dataset
+from tunedata.plans.replies import final_attempt_per_prompt
 from tunedata.sources.instructions import MalformedInstructionFile, read_instructions
 from tunedata.sources.tables import KeyedTable
 
@@ -288,6 +289,59 @@ def test_batch_chat_journal_skips_recorded_sends_on_rerun(spark, tmp_out):
     assert sorted(sent) == sorted(keys + [40])
 
 
+def test_batch_chat_rerun_with_other_partitions_sends_nothing_again(spark, tmp_out):
+    keys = list(range(1, 61))
+    req = spark.createDataFrame([(k, f"q{k}") for k in keys], "prompt_id long, request string")
+    calls = os.path.join(tmp_out, "svc")
+    os.makedirs(calls)
+    open(os.path.join(calls, "crashed"), "w").close()
+
+    def factory():
+        return CrashOnceService(calls)
+
+    for partitions in (3, 5):
+        journal = f"file://{tmp_out}/journal"
+        rows = batch_chat(req, "request", "prompt_id", factory, partitions=partitions, journal=journal).collect()
+        assert sorted(r.prompt_id for r in rows) == keys
+    with open(os.path.join(calls, "calls.txt")) as f:
+        assert sorted(map(int, f.read().split())) == keys
+
+
+@pytest.mark.parametrize("ending", ["\n", "\nrest"])
+def test_http_transport_keeps_the_service_key_out_of_errors(monkeypatch, ending):
+    # A made-up key, with the line break that a secret file often ends with.
+    monkeypatch.setenv("CHAT_KEY", f"made-up-key{ending}")
+    with pytest.raises(RuntimeError) as error:
+        HttpChatTransport("http://127.0.0.1:1", "CHAT_KEY", timeout=2).send("{}", 1, 1)
+    assert "made-up-key" not in str(error.value)
+
+
+RECORD = '{"instruction":"q","input":"","output":"a","system":null}'
+
+
+@pytest.mark.parametrize("layout, text", [
+    ("array", "\n".join([RECORD] * 3)),
+    ("array", f"[{RECORD}] garbage"),
+    ("array", f"[{RECORD}"),
+    ("array", f'[{RECORD}],"x":1'),
+    ("lines", RECORD + RECORD),
+    ("lines", f"{RECORD}\n{RECORD} garbage"),
+    ("lines", f"[{RECORD}]"),
+    ("lines", f'{RECORD},"x":1'),
+])
+def test_read_instructions_names_every_malformed_file(spark, tmp_out, layout, text):
+    for name, content in (("bad.json", text), ("good.jsonl", RECORD + "\n\n" + RECORD)):
+        with open(f"{tmp_out}/{name}", "w") as f:
+            f.write(content)
+    with pytest.raises(MalformedInstructionFile, match=r": bad\.json$"):
+        read_instructions(spark, tmp_out, {"bad.json": layout, "good.jsonl": "lines"})
+
+
+def test_final_attempts_stay_the_same_when_merged_again(spark, tmp_out, sf0001):
+    runs = [sorted(map(tuple, final_attempt_per_prompt(spark, sf0001, tmp_out).collect()), key=repr) for _ in range(2)]
+    assert runs[0] == runs[1] and runs[0]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text()), max_size=40), st.integers(0, 5))
 def test_byte_tokenizer_arrow_matches_utf8_bytes(texts, skip):

@@ -7,7 +7,6 @@ import glob
 import os
 import sys
 
-import pytest
 from pyspark import cloudpickle
 
 from tunedata.functions.routing import route_by_input
@@ -67,12 +66,11 @@ def _run_two_phases(spark, tmp_out, phases, schema, start):
         _drain(spark, source_dir, schema, start)
 
 
-@pytest.mark.parametrize("dedupe_within", [None, "1 hour"])
-def test_route_prompts_each_prompt_once_across_restart(spark, tmp_out, dedupe_within):
+def test_route_prompts_each_prompt_once_across_restart(spark, tmp_out):
     out = f"{tmp_out}/out"
     _run_two_phases(
         spark, tmp_out, [PHASE_ONE, PHASE_TWO], PROMPT_SCHEMA,
-        lambda s: jobs.start_route_prompts(s, out, dedupe_within=dedupe_within),
+        lambda s: jobs.start_route_prompts(s, out),
     )
     got = sorted((r.prompt_id, r.preset) for r in jobs.routed_prompts_table(spark, out).collect())
     rows = {r[0]: r for files in (PHASE_ONE, PHASE_TWO) for f in files for r in f}
@@ -124,6 +122,40 @@ def test_truncation_monitor_counts_every_reply_once(spark, tmp_out):
     }
 
 
+def _lose_last_commit(out, name):
+    """Leave the checkpoint as a crash does between a batch's write and its commit."""
+    commits = f"{out}/_checkpoints/{name}/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for f in (last, f".{last}.crc"):
+        if os.path.exists(f"{commits}/{f}"):
+            os.remove(f"{commits}/{f}")
+
+
+def _restart_after_lost_commit(spark, tmp_out, phases, schema, start, table, name):
+    """Results before and after a restart that replays the last batch and reads one more."""
+    out = f"{tmp_out}/out"
+    _run_two_phases(spark, tmp_out, phases, schema, lambda s: start(s, out))
+    before = sorted(map(tuple, table(spark, out).collect()), key=repr)
+    _lose_last_commit(out, name)
+    _drain(spark, f"{tmp_out}/arrivals", schema, lambda s: start(s, out))
+    return before, sorted(map(tuple, table(spark, out).collect()), key=repr)
+
+
+def test_monitor_and_manifest_restart_after_a_lost_commit(spark, tmp_out):
+    schema = "reply_id long, status_code int, body string, replied_at timestamp"
+    phases = [[[(1, 200, "因为", T0)]], [[(2, 200, "这是一个完整的回答。", T0)]]]  # made-up replies
+    before, after = _restart_after_lost_commit(
+        spark, f"{tmp_out}/a", phases, schema, jobs.start_truncation_monitor, jobs.truncation_monitor_table, "windows"
+    )
+    assert before == after == [(T0, 2, 1)]
+    schema = "source_file string, instruction string, input string, output string, system string, loaded_at timestamp"
+    phases = [[[("f", "q", "", "a", None, T0)]], [[("f", "qq", "", "a", None, T0)]]]  # made-up records
+    before, after = _restart_after_lost_commit(
+        spark, f"{tmp_out}/b", phases, schema, jobs.start_manifest_refresh, jobs.manifest_refresh_table, "files"
+    )
+    assert before == after == [("f", 2, 5, T0)]
+
+
 class CountingService:
     """A made-up service that logs each call's key to a file and echoes the prompt."""
 
@@ -155,6 +187,21 @@ def test_chat_dispatch_calls_each_prompt_once_across_restart(spark, tmp_out):
     assert got == [(k, 200) for k in with_text]
 
 
+def test_chat_dispatch_restarts_after_a_lost_commit_without_new_sends(spark, tmp_out):
+    calls = f"{tmp_out}/svc"
+    os.makedirs(calls)
+
+    def start(stream, out):
+        return jobs.start_chat_dispatch(stream, out, lambda: CountingService(calls))
+
+    before, after = _restart_after_lost_commit(
+        spark, tmp_out, [PHASE_ONE, PHASE_TWO], PROMPT_SCHEMA, start, jobs.chat_dispatch_table, "dispatch"
+    )
+    assert before == after
+    with open(os.path.join(calls, "calls.txt")) as f:
+        assert len(f.read().split()) == len(before)
+
+
 def test_incremental_encoding_appends_each_row_once(spark, tmp_out):
     schema = "row_id long, instruction string, input string, output string, system string"
     # Made-up records, including a null output, an empty input and a long answer.

@@ -15,8 +15,16 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_config(j: Column | str) -> Column:
-    """VARIANT of the JSON text, null when the text is null or not valid JSON."""
-    return F.try_parse_json(_col(j))
+    """VARIANT of the JSON text, null when the text is null or not one whole JSON value.
+
+    The parser stops after the first value, so the text is also parsed inside an
+    object that goes on after it; anything behind the value breaks that object or
+    adds a key to it.
+    """
+    j = _col(j)
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), j, F.lit(',"end":0}')))
+    keys = F.map_keys(F.try_variant_get(wrapped, "$", "map<string,variant>"))
+    return F.when(F.size(keys) == 2, F.try_parse_json(j))
 
 
 def json_kind(v: Column | str) -> Column:
@@ -28,14 +36,12 @@ def is_object(v: Column | str) -> Column:
     return F.coalesce(json_kind(v) == "OBJECT", F.lit(False))
 
 
-def invalid_reason(j: Column | str) -> Column:
-    """``null``, ``malformed`` or ``not_object`` for text that is not a JSON object, else null."""
-    j = _col(j)
-    v = parse_config(j)
+def invalid_reason(j: Column | str, v: Column | str) -> Column:
+    """``null``, ``malformed`` or ``not_object`` for text ``j``, parsed as ``v``, that is no JSON object, else null."""
     return (
-        F.when(j.isNull(), F.lit("null"))
-        .when(v.isNull(), F.lit("malformed"))
-        .when(json_kind(v) != "OBJECT", F.lit("not_object"))
+        F.when(_col(j).isNull(), F.lit("null"))
+        .when(_col(v).isNull(), F.lit("malformed"))
+        .when(~is_object(v), F.lit("not_object"))
     )
 
 
@@ -64,7 +70,8 @@ def string_field(v: Column | str, key: str) -> Column:
 def string_array_field(v: Column | str, key: str) -> Column:
     """A top-level array of strings in stored order, null when absent or not such an array."""
     x = field(v, key)
-    return F.when(json_kind(x) == "ARRAY", F.try_variant_get(x, "$", "array<string>"))
+    strings = F.forall(F.try_variant_get(x, "$", "array<variant>"), lambda e: json_kind(e) == "STRING")
+    return F.when((json_kind(x) == "ARRAY") & strings, F.try_variant_get(x, "$", "array<string>"))
 
 
 def drop_keys(v: Column | str, keys: list[str] = UNSUPPORTED_KEYS) -> Column:

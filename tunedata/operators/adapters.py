@@ -11,10 +11,7 @@ from tunedata.functions import adapter_config as A
 def with_parsed(configs: DataFrame) -> DataFrame:
     """Add ``_v`` (parsed VARIANT) and ``reason`` (null for a valid object)."""
     return configs.withColumn("_v", A.parse_config("config_json")).withColumn(
-        "reason",
-        F.when(F.col("config_json").isNull(), F.lit("null"))
-        .when(F.col("_v").isNull(), F.lit("malformed"))
-        .when(~A.is_object("_v"), F.lit("not_object")),
+        "reason", A.invalid_reason("config_json", "_v")
     )
 
 

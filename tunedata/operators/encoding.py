@@ -128,14 +128,17 @@ class JsonTokenizer:
         return None
 
 
-def tokenize(df: DataFrame, text_col: str, tokenizer, out_col: str = "ids") -> DataFrame:
+def tokenize(df: DataFrame, text_col: str, tokenizer, out_col: str = "ids", *, max_ids: int | None = None,
+             keep_text: bool = True) -> DataFrame:
     """Append ``out_col``: the ids of ``text_col`` followed by the end id (null text: null).
 
-    Every input column passes through unchanged. The encoder runs once per row
+    With ``max_ids`` only so many ids leave Python. Every input column passes
+    through unchanged, but for the text unless ``keep_text``. The encoder runs once per row
     inside one Python map stage, so filtering or projecting on ``out_col``
     afterwards never encodes a row twice.
     """
-    fields = list(df.schema.fields) + [StructField(out_col, ArrayType(IntegerType()), True)]
+    fields = [f for f in df.schema.fields if keep_text or f.name != text_col]
+    fields.append(StructField(out_col, ArrayType(IntegerType()), True))
     schema = StructType(fields)
     names = [f.name for f in fields]
     pos = df.columns.index(text_col)
@@ -144,7 +147,10 @@ def tokenize(df: DataFrame, text_col: str, tokenizer, out_col: str = "ids") -> D
     def encode(batches):
         for b in batches:
             ids = tok.encode_arrow(b.column(pos))
-            yield pa.RecordBatch.from_arrays([*b.columns, ids], names=names)
+            if max_ids is not None:
+                ids = pc.list_slice(ids, 0, max_ids, return_fixed_size_list=False)
+            kept = [c for k, c in enumerate(b.columns) if keep_text or k != pos]
+            yield pa.RecordBatch.from_arrays([*kept, ids], names=names)
 
     return df.mapInArrow(encode, schema)
 

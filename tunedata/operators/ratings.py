@@ -29,14 +29,16 @@ def scored_replies(replies: DataFrame, ratings: DataFrame) -> DataFrame:
     Missing rating means count 0; the text components come from the body.
     """
     means = rating_means(latest_ratings(ratings))
-    ok = replies.filter(F.col("status_code") == 200).select("reply_id", "preset", "body")
-    j = ok.join(means, "reply_id", "inner")
-    j = j.withColumns({s: F.coalesce(F.col(s), F.lit(0.0)) for s in SCORES})
     body = F.col("body")
-    comps = {
+    text_scores = {
         "has_content": Q.has_content_score(body),
         "sufficient_length": Q.sufficient_length_score(body),
         "completeness": Q.completeness_score(body),
-        **{s: F.col(s) for s in SCORES},
     }
-    return j.withColumn("score", Q.quality_score(comps))
+    # Scored on the scan: the join then moves three numbers per reply, not its body.
+    ok = replies.filter(F.col("status_code") == 200).select(
+        "reply_id", "preset", *[c.alias(n) for n, c in text_scores.items()]
+    )
+    j = ok.join(means, "reply_id", "inner")
+    j = j.withColumns({s: F.coalesce(F.col(s), F.lit(0.0)) for s in SCORES})
+    return j.withColumn("score", Q.quality_score({n: F.col(n) for n in [*text_scores, *SCORES]})).drop(*text_scores)

@@ -116,14 +116,15 @@ def format_prompts(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_prompts(spark: SparkSession, folder: str, tokenizer=None) -> DataFrame:
     """Every rendered prompt encoded once, with the end id appended, untruncated."""
     p = _prompts(spark, folder).select("row_id", "prompt")
-    ids = tokenize(p, "prompt", _tokenizer(tokenizer))
+    ids = tokenize(p, "prompt", _tokenizer(tokenizer), keep_text=False)
     return ids.select("row_id", "ids", F.size("ids").cast("int").alias("n_ids"))
 
 
 def truncate_and_pad_ids(spark: SparkSession, folder: str, tokenizer=None, max_length: int = T.MAX_LENGTH) -> DataFrame:
     """Ids cut to ``max_length`` and right-padded, with the attention mask."""
     tok = _tokenizer(tokenizer)
-    ids = tokenize(_prompts(spark, folder).select("row_id", "prompt"), "prompt", tok)
+    prompts = _prompts(spark, folder).select("row_id", "prompt")
+    ids = tokenize(prompts, "prompt", tok, max_ids=max_length, keep_text=False)
     return ids.select(
         "row_id",
         T.pad_ids("ids", pad_value(tok), max_length).alias("input_ids"),
@@ -133,7 +134,7 @@ def truncate_and_pad_ids(spark: SparkSession, folder: str, tokenizer=None, max_l
 
 
 def _examples(prompts: DataFrame, tok, max_length: int) -> DataFrame:
-    ids = tokenize(prompts, "prompt", tok)
+    ids = tokenize(prompts, "prompt", tok, max_ids=max_length, keep_text=False)
     return causal_examples(ids, "ids", pad_value(tok), max_length)
 
 

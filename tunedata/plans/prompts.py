@@ -74,10 +74,22 @@ def top_sessions_by_prompts(spark: SparkSession, folder: str, k: int = 20) -> Da
     return r.select("session_id", "prompts", "first_at", "last_at", "rank")
 
 
+def _routed(spark: SparkSession, folder: str, cols: list[str] | None = None, with_text: bool = False) -> DataFrame:
+    """Each prompt once with its ``preset`` by input and ``cols``; only prompts with a text if asked.
+
+    Copies of a prompt are identical, so routing them before they are merged gives
+    the same rows, and no text is shuffled.
+    """
+    p = read_table(spark, folder, "chat_prompts")
+    if with_text:
+        p = p.filter(F.col("text").isNotNull())
+    routed = p.select("prompt_id", *(cols or []), route_by_input("text", "preference").alias("preset"))
+    return distinct_prompts(routed, [*(cols or []), "preset"])
+
+
 def route_prompts_by_input(spark: SparkSession, folder: str) -> DataFrame:
     """A preset per prompt from its valid preference, then keywords, then length."""
-    p = _prompts(spark, folder, ["text", "preference"])
-    return p.select("prompt_id", route_by_input("text", "preference").alias("preset"))
+    return _routed(spark, folder)
 
 
 def route_prompts_by_task(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +101,9 @@ def route_prompts_by_task(spark: SparkSession, folder: str) -> DataFrame:
 
 def router_task_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of prompts whose task route and input route choose different presets."""
-    p = _prompts(spark, folder, ["text", "preference", "task"]).filter(F.col("text").isNotNull())
+    p = _routed(spark, folder, ["task"], with_text=True).withColumnRenamed("preset", "input_preset")
     routes = read_table(spark, folder, "task_routes").select("task", F.col("preset").alias("task_preset"))
     j = p.join(small_side(routes), "task", "inner")
-    j = j.withColumn("input_preset", route_by_input("text", "preference"))
     # Count disagreeing rows per pair and keep pairs with any: a filter on the
     # aggregate cannot move below it, so the input route is computed once per row.
     differs = F.col("task_preset") != F.col("input_preset")
@@ -102,10 +113,8 @@ def router_task_disagreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def preset_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily prompt counts per routed preset (null preset kept as its own group)."""
-    p = _prompts(spark, folder, ["text", "preference", "received_at"])
-    return p.groupBy(
-        F.to_date("received_at").alias("day"), route_by_input("text", "preference").alias("preset")
-    ).agg(F.count(F.lit(1)).alias("prompts"))
+    p = _routed(spark, folder, ["received_at"])
+    return p.groupBy(F.to_date("received_at").alias("day"), "preset").agg(F.count(F.lit(1)).alias("prompts"))
 
 
 def invalid_preferences(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +129,7 @@ def invalid_preferences(spark: SparkSession, folder: str) -> DataFrame:
 
 def routing_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of (routed preset, preset actually used) over successful replies."""
-    p = _prompts(spark, folder, ["text", "preference"]).filter(F.col("text").isNotNull())
-    p = p.select("prompt_id", route_by_input("text", "preference").alias("routed"))
+    p = _routed(spark, folder, with_text=True).withColumnRenamed("preset", "routed")
     r = read_table(spark, folder, "chat_replies")
     used = r.filter((F.col("status_code") == 200) & F.col("preset").isNotNull()).select(
         "prompt_id", F.col("preset").alias("used")

@@ -29,31 +29,26 @@ def _prompts(spark, folder):
 
 
 def final_attempt_per_prompt(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the attempts into a per-prompt result table: the latest attempt wins.
+    """Upsert the attempts into a result table and return the latest attempt per prompt.
 
     The winner is the highest ``attempt``, then latest ``sent_at``, then larger
-    ``reply_id``; ``attempts`` accumulates the prompt's rows across merges.
-    Each attempt row is merged as it is, with ``attempts`` 1 and its outcome,
-    so the table's one aggregate picks the winner and counts the rows.
+    ``reply_id``; ``attempts`` counts the prompt's attempts. The table is keyed by
+    attempt, so merging the same rows again changes nothing.
     """
     out_dir = out_dir or workspace(spark, "final_attempt_per_prompt")
-    table = KeyedTable(
-        spark, f"{out_dir}/results", ["prompt_id"], ["attempt", "sent_at", "reply_id"], sums=["attempts"]
-    )
-    rows = _replies(spark, folder).select(
-        "prompt_id", "reply_id", "attempt", "sent_at", "status_code", "body", "error",
-        F.lit(1).alias("attempts"), outcome("status_code").alias("outcome"),
-    )
-    table.merge(rows)
-    return table.current().select(
+    table = KeyedTable(spark, f"{out_dir}/results", ["prompt_id", "reply_id"], ["attempt", "sent_at"])
+    table.merge(_replies(spark, folder).select(
+        "prompt_id", "reply_id", "attempt", "sent_at", "status_code", "body", "error"
+    ))
+    return final_attempts(table.current()).select(
         "prompt_id", "reply_id", "attempt", "attempts", "status_code", "outcome", "body", "error"
     )
 
 
 def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How many prompts end in each outcome after how many attempts."""
-    f = final_attempts(_replies(spark, folder))
-    return f.groupBy("attempts", "outcome").agg(F.count(F.lit(1)).alias("prompts"))
+    r = _replies(spark, folder).select("prompt_id", "reply_id", "attempt", "sent_at", "status_code")
+    return final_attempts(r).groupBy("attempts", "outcome").agg(F.count(F.lit(1)).alias("prompts"))
 
 
 def error_breakdown_by_day(spark: SparkSession, folder: str) -> DataFrame:

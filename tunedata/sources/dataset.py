@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ def dataset_size(fields: list[str] = RECORD_FIELDS):
 
 
 def manifest(records: DataFrame, files: DataFrame | None = None, by: str = "source_file") -> DataFrame:
-    """Per source: ``num_examples``, ``dataset_size``, ``download_size``, ``size_in_bytes``.
+    """Per source: ``num_examples``, ``dataset_size``, ``download_size``, ``size_in_bytes``, ``features``.
+
+    ``features`` is the record fields with their types, as a JSON object.
 
     ``files`` supplies ``num_bytes`` per source (the file size on disk); a
     source missing from it gets null sizes.
@@ -34,7 +38,10 @@ def manifest(records: DataFrame, files: DataFrame | None = None, by: str = "sour
     else:
         sizes = files.select(F.col(by), F.col("num_bytes").cast("bigint").alias("download_size"))
         m = m.join(sizes, by, "left")
-    return m.withColumn("size_in_bytes", F.col("download_size") + F.col("dataset_size"))
+    features = {f.name: f.dataType.simpleString() for f in records.schema if f.name in RECORD_FIELDS}
+    return m.withColumns({
+        "size_in_bytes": F.col("download_size") + F.col("dataset_size"), "features": F.lit(json.dumps(features)),
+    })
 
 
 def write_dataset(
@@ -42,18 +49,18 @@ def write_dataset(
 ) -> DataFrame:
     """Write ``records`` as Parquet partitioned by ``partition_by`` and the manifest beside it.
 
-    The data goes to ``path/data`` straight from the input partitions (no
-    shuffle, so a source holding a large share of the rows is written by many
-    tasks in parallel); the manifest goes to ``path/_manifest`` as JSON.
+    Rows are rebalanced by source first: small sources share a task, and one with
+    a large share of the rows is split over many, so the number of files follows
+    the data. The data goes to ``path/data``, the manifest to ``path/_manifest`` as JSON.
     Returns the manifest, read back.
     """
     (
-        records.write.mode("errorifexists")
+        records.hint("rebalance", F.col(partition_by)).write.mode("errorifexists")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(partition_by)
         .parquet(f"{path}/data")
     )
     stored = records.sparkSession.read.schema(records.schema).parquet(f"{path}/data")
     m = manifest(stored, files, partition_by)
-    m.coalesce(1).write.mode("errorifexists").json(f"{path}/_manifest")
+    m.write.mode("errorifexists").json(f"{path}/_manifest")
     return records.sparkSession.read.schema(m.schema).json(f"{path}/_manifest")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -27,7 +27,6 @@ from tunedata.sources.tables import workspace, write_table
 
 RECORD_FIELDS = ["instruction", "input", "output", "system"]
 RECORD_SCHEMA = StructType([StructField(c, StringType(), True) for c in RECORD_FIELDS])
-_CORRUPT = "_corrupt_record"
 # Split offset tables up to this many rows (one per file split) are broadcast.
 _BROADCAST_SPLITS = 100_000
 
@@ -44,45 +43,51 @@ def _uri_path(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
 
 
+def _strict_json(text: str, kind: str) -> tuple[Column, Column]:
+    """The value of JSON ``text`` as ``kind``, and whether the text is that value and nothing else.
+
+    Spark's parser stops after the first value. Inside an object that goes on after
+    the text, whatever else stands there makes the object invalid or adds a key.
+    """
+    wrapped = F.concat(F.lit('{"v":'), F.col(text), F.lit(',"end":0}'))
+    parsed = F.from_json(wrapped, f"v {kind}, end int")
+    whole = parsed["v"].isNotNull() & parsed["end"].isNotNull() & (F.size(F.json_object_keys(wrapped)) == 2)
+    return parsed["v"], F.coalesce(whole, F.lit(False))
+
+
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    schema = StructType([*RECORD_SCHEMA.fields, StructField(_CORRUPT, StringType(), True)])
-    df = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .json(paths)
-    )
-    return df.select(
-        *RECORD_FIELDS,
-        F.col(_CORRUPT).isNotNull().alias("_bad"),
+    value, whole = _strict_json("value", RECORD_SCHEMA.simpleString())
+    lines = spark.read.text(paths).select(
+        "value",
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("_block"),
+    )
+    parsed = lines.filter(F.trim("value") != "").select("*", value.alias("_r"), whole.alias("_whole"))
+    return parsed.select(
+        *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS],
+        (~F.col("_whole")).alias("_bad"), "_path", "file_size", "_block",
         F.monotonically_increasing_id().alias("_seq"),
     )
 
 
 def _read_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    whole = spark.read.text(paths, wholetext=True).select(
+    value, whole = _strict_json("value", f"array<{RECORD_SCHEMA.simpleString()}>")
+    files = spark.read.text(paths, wholetext=True).select(
         "value",
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_size").alias("file_size"),
     )
-    parsed = whole.withColumn("_recs", F.from_json("value", "array<" + RECORD_SCHEMA.simpleString() + ">"))
-    bad_rows = parsed.filter(F.col("_recs").isNull()).select(
-        *[F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS],
-        F.lit(True).alias("_bad"), "_path", "file_size",
-        F.lit(0).cast("bigint").alias("_block"), F.lit(0).cast("bigint").alias("_seq"),
-    )
-    good = parsed.filter(F.col("_recs").isNotNull()).select(
-        "_path", "file_size", F.posexplode("_recs").alias("_pos", "_r")
+    # A malformed file becomes one row that marks it.
+    parsed = files.select(
+        "_path", "file_size", (~whole).alias("_bad"),
+        F.when(whole, value).otherwise(F.array(F.lit(None).cast(RECORD_SCHEMA))).alias("_recs"),
     )
-    good_rows = good.select(
+    return parsed.select("_path", "file_size", "_bad", F.posexplode("_recs").alias("_pos", "_r")).select(
         *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS],
-        F.lit(False).alias("_bad"), "_path", "file_size",
+        "_bad", "_path", "file_size",
         F.lit(0).cast("bigint").alias("_block"), F.col("_pos").cast("bigint").alias("_seq"),
     )
-    return good_rows.unionByName(bad_rows)
 
 
 def read_instructions(

@@ -68,8 +68,9 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything matches ``path``, which may hold wildcards."""
     fs, p = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
+    return bool(fs.globStatus(p))
 
 
 def committed_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -82,6 +83,15 @@ def committed_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getParent().getName() for s in found)
 
 
+def consume(batch: DataFrame) -> None:
+    """Run a streaming batch that is already stored, without keeping its result.
+
+    A restarted stream replays its last batch when the commit was lost; its state
+    is only carried on if the batch is read once more.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def keep_latest(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per ``keys``: the row that sorts last by ``order``.
 
@@ -177,6 +187,7 @@ class KeyedTable:
         if version is None:
             version = (have[-1] + 1) if have else 0
         if version in have:
+            consume(batch)
             return version
         _, deltas = self._parts(names)
         batch.write.mode("errorifexists").parquet(

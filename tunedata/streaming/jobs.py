@@ -15,7 +15,7 @@ from tunedata.functions.routing import route_by_input
 from tunedata.operators.chat import batch_chat
 from tunedata.operators.encoding import ByteTokenizer, causal_examples, pad_value, tokenize
 from tunedata.sources.dataset import dataset_size
-from tunedata.sources.tables import KeyedTable, committed_dirs, path_exists, write_table
+from tunedata.sources.tables import KeyedTable, committed_dirs, consume, path_exists, write_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,9 +29,9 @@ def read_arrivals(spark: SparkSession, source_dir: str, schema: StructType, max_
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    """Keep large keyed state (seen ids) on local disk instead of executor heap, unless configured."""
+    """Keep large keyed state (seen ids) on local disk instead of executor heap, unless the user chose a store."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
+    if not spark.sparkContext.getConf().contains(key) and "HDFSBacked" in spark.conf.get(key, "HDFSBacked"):
         spark.conf.set(key, ROCKSDB)
 
 
@@ -42,32 +42,19 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
 
 # Routing --------------------------------------------------------------------
 
-def distinct_deliveries(stream: DataFrame, dedupe_within: str | None = None) -> DataFrame:
-    """Each prompt_id once across batches and restarts, by keyed streaming state.
+def routed_prompts(stream: DataFrame) -> DataFrame:
+    """Each prompt once across batches and restarts, with its preset.
 
-    By default every prompt_id seen is kept in state, which is exact however
-    late a repeat arrives but grows with the number of prompts. With
-    ``dedupe_within`` (for example ``"24 hours"``) the state is bounded by a
-    watermark on ``ingested_at``: a repeat is dropped when it arrives within
-    that delay of the first copy, and rows older than the watermark are
-    treated as late and dropped.
+    Prompts are routed first, so the state holds ids and presets, never texts.
+    Every prompt_id seen is kept, however late a repeat arrives.
     """
-    if dedupe_within:
-        return stream.withWatermark("ingested_at", dedupe_within).dropDuplicatesWithinWatermark(["prompt_id"])
-    return stream.dropDuplicates(["prompt_id"])
+    routed = stream.select("prompt_id", route_by_input("text", "preference").alias("preset"), "received_at")
+    return routed.dropDuplicates(["prompt_id"])
 
 
-def routed_prompts(stream: DataFrame, dedupe_within: str | None = None) -> DataFrame:
-    """Each prompt once (repeats dropped across batches via keyed state), with its preset."""
-    d = distinct_deliveries(stream, dedupe_within)
-    return d.select("prompt_id", route_by_input("text", "preference").alias("preset"), "received_at")
-
-
-def start_route_prompts(
-    stream: DataFrame, out_dir: str, available_now: bool = True, dedupe_within: str | None = None
-) -> StreamingQuery:
+def start_route_prompts(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     _use_rocksdb(stream.sparkSession)
-    w = _writer(routed_prompts(stream, dedupe_within), f"{out_dir}/_checkpoints/routed", available_now)
+    w = _writer(routed_prompts(stream), f"{out_dir}/_checkpoints/routed", available_now)
     return w.format("parquet").outputMode("append").option("path", f"{out_dir}/routed").start()
 
 
@@ -160,7 +147,8 @@ def manifest_refresh_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def encoded_examples(stream: DataFrame, tokenizer=None, max_length: int = 256) -> DataFrame:
     tok = tokenizer if tokenizer is not None else ByteTokenizer()
     p = stream.select("row_id", format_prompt("instruction", "input", "output").alias("prompt"))
-    ex = causal_examples(tokenize(p, "prompt", tok), "ids", pad_value(tok), max_length)
+    ids = tokenize(p, "prompt", tok, max_ids=max_length, keep_text=False)
+    ex = causal_examples(ids, "ids", pad_value(tok), max_length)
     return ex.select("row_id", "input_ids", "attention_mask", "labels")
 
 
@@ -180,7 +168,7 @@ def incremental_encoding_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # Chat dispatch --------------------------------------------------------------
 
 def start_chat_dispatch(
-    stream: DataFrame, out_dir: str, transport_factory, available_now: bool = True, dedupe_within: str | None = None
+    stream: DataFrame, out_dir: str, transport_factory, available_now: bool = True
 ) -> StreamingQuery:
     """Send each new prompt once and record its outcome.
 
@@ -192,12 +180,13 @@ def start_chat_dispatch(
     """
     spark = stream.sparkSession
     _use_rocksdb(spark)
-    fresh = distinct_deliveries(stream.filter(F.col("text").isNotNull()), dedupe_within)
+    fresh = stream.filter(F.col("text").isNotNull()).dropDuplicates(["prompt_id"])
     req = fresh.select("prompt_id", chat_request_json("model", "text").alias("request"))
 
     def send(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_dir}/outcomes/batch={batch_id}"
         if path_exists(spark, f"{target}/_SUCCESS"):
+            consume(batch)
             return
         journal = f"{out_dir}/journal/batch={batch_id}"
         sent = batch_chat(batch, "request", "prompt_id", transport_factory, journal=journal)
