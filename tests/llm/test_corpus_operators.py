@@ -63,7 +63,7 @@ def _crc(ids):
 
 def test_encoder_and_counter_match_the_library_on_random_text(tokenizer_json, encode):
     draw = random.Random(1)
-    texts = ["".join(draw.choice("ab \n.,'|\té漢😀0\x00") for _ in range(draw.randint(0, 40))) for _ in range(1500)]
+    texts = ["".join(draw.choice("abstl \n.,'|!)%_\té漢ɐª😀0\x00") for _ in range(draw.randint(0, 40))) for _ in range(4000)]
     encoder = TextEncoder(tokenizer_json)
     assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == [encode(t) for t in texts]
     assert token_counts.TokenCounter(tokenizer_json).count(texts) == [len(encode(t)) for t in texts]

@@ -8,11 +8,14 @@ encoded whole.
 
 from __future__ import annotations
 
+import string
 from array import array
 
 MAX_WORDS, MAX_WORD_CHARS = 500_000, 200
 #: Letters below this code point are letters in every version of Unicode.
 SETTLED = "ɐ"
+#: ASCII marks; those after a word's letters are one unit of the split.
+MARKS = string.punctuation
 
 
 def plain_lines(text: str) -> list[str] | None:
@@ -31,21 +34,28 @@ def byte_letters() -> dict[int, str]:
 
 
 class _Words(dict):
-    """Ids (little-endian unsigned 32-bit) of words that follow ``prefix``."""
+    """Ids (little-endian unsigned 32-bit) of words that follow ``prefix``.
 
-    def __init__(self, tokenizer, prefix: str):
+    ``bare`` holds those that follow nothing; without it, these are they.
+    """
+
+    def __init__(self, tokenizer, prefix: str = "", bare: _Words | None = None):
         super().__init__()
+        self.bare = self if bare is None else bare
         self.tokenizer, self.prefix, self.letters = tokenizer, prefix, byte_letters()
+        self.start, self.tokenize = prefix.translate(self.letters), tokenizer.model.tokenize
         self.turned_away = 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".,|" and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.whole(word[-1])
-        elif word.isalpha() and max(word) < SETTLED:  # one unit of the split: straight to the merges
-            unit = (self.prefix + word).encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(unit)]).tobytes()
-        else:
+        stem = word.rstrip(MARKS)
+        plain = stem.isascii()
+        if not stem.isalpha() or not (plain or max(stem) < SETTLED):
             ids = self.whole(self.prefix + word)
+        elif len(stem) < len(word):
+            ids = self[stem] + self.bare[word[len(stem) :]]
+        else:  # one unit of the split: straight to the merges
+            letters = word if plain else word.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.tokenize(self.start + letters)]).tobytes()
         if len(self) < MAX_WORDS:
             if len(word) <= MAX_WORD_CHARS:
                 self[word] = ids
@@ -73,7 +83,8 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.first, self.spaced = _Words(tokenizer, ""), _Words(tokenizer, " ")
+        self.first = _Words(tokenizer)
+        self.spaced = _Words(tokenizer, " ", self.first)
         self.newline = self.first.whole("\n")
 
     def encode(self, text: str | None) -> bytes:
