@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import sys
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tunedata.operators import sampling
 from tunedata.operators.chat import HttpChatTransport, batch_chat
 from tunedata.operators.encoding import ByteTokenizer, JsonTokenizer, causal_examples, tokenize
-from tunedata.sources.dataset import write_dataset
+from tunedata.sources.dataset import load_folder, write_dataset
 from tunedata.plans.replies import final_attempt_per_prompt
 from tunedata.sources.instructions import MalformedInstructionFile, read_instructions
 from tunedata.sources.tables import KeyedTable
@@ -337,6 +338,45 @@ def test_read_instructions_names_every_malformed_file(spark, tmp_out, layout, te
         read_instructions(spark, tmp_out, {"bad.json": layout, "good.jsonl": "lines"})
 
 
+def test_load_folder_finds_every_layout(spark, tmp_out):
+    # Made-up records with braces, quotes and line breaks inside strings.
+    draw = random.Random(1)
+
+    def text():
+        return "".join(draw.choice('{}[]",\\\n é问a') for _ in range(draw.randint(0, 12)))
+
+    records = [{"instruction": text(), "output": text()} for _ in range(400)]
+    plain = {"ensure_ascii": False}
+    nested = [{**r, "extra": {"more": {}}} for r in records[:5]]
+    files = {
+        "a+b c.json": ("array", records, json.dumps(records, **plain)),
+        "deep/er/indented": ("array", records[:50], "\n" + json.dumps(records[:50], indent=2, **plain) + "\n"),
+        "lines": ("lines", records, "\n".join(json.dumps(r, **plain) for r in records)),
+        "nested": ("array", nested, json.dumps(nested)),
+        "nested-lines": ("lines", nested, "".join(json.dumps(r) + "\n" for r in nested)),
+        "none": ("array", [], " [ ] "),
+    }
+    for name, (_, _, content) in files.items():
+        os.makedirs(os.path.dirname(f"{tmp_out}/in/{name}"), exist_ok=True)
+        with open(f"{tmp_out}/in/{name}", "w", encoding="utf-8") as f:
+            f.write(content)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        manifest = {r.source_file: r for r in load_folder(spark, f"{tmp_out}/in", f"{tmp_out}/out").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert manifest.keys() == files.keys()
+    for name, (layout, own, content) in files.items():
+        row, size = manifest[name], sum(len((r["instruction"] + r["output"]).encode()) for r in own)
+        assert (row.layout, row.num_examples, row.dataset_size) == (layout, len(own), size)
+        assert row.download_size == len(content.encode()) == row.size_in_bytes - size
+        assert [tuple(f) for f in row.features] == [("instruction", "string"), ("output", "string")] * bool(own)
+    stored = spark.read.parquet(f"{tmp_out}/out/dataset").orderBy("row_id").collect()
+    want = [(name, r["instruction"], r["output"]) for name in sorted(files) for r in files[name][1]]
+    assert [(r.source_file, r.instruction, r.output) for r in stored] == want
+    assert [r.row_id for r in stored] == list(range(len(want)))
+
+
 def test_final_attempts_stay_the_same_when_merged_again(spark, tmp_out, sf0001):
     runs = [sorted(map(tuple, final_attempt_per_prompt(spark, sf0001, tmp_out).collect()), key=repr) for _ in range(2)]
     assert runs[0] == runs[1] and runs[0]

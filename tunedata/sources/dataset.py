@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunedata.sources.instructions import RECORD_FIELDS
+from tunedata.sources.instructions import RECORD_FIELDS, check_layouts, number_records, parse_files
+from tunedata.sources.tables import workspace, write_table
 
 # Upper bound on rows per written Parquet file, so one large source file
 # becomes several files of bounded size instead of one huge one.
@@ -64,3 +65,36 @@ def write_dataset(
     m = manifest(stored, files, partition_by)
     m.write.mode("errorifexists").json(f"{path}/_manifest")
     return records.sparkSession.read.schema(m.schema).json(f"{path}/_manifest")
+
+
+def load_folder(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load all JSON files below the folder ``root`` and describe each of them.
+
+    Nothing but the folder is needed: every file's layout is found from its text. The
+    records go to ``out_dir/dataset``, numbered in file order by ``row_id``, and the manifest to
+    ``out_dir/manifest``. The manifest is returned, read back, with one row per file:
+    ``source_file``, ``layout`` (``'lines'`` or ``'array'``), ``features`` (the record fields
+    that have a value in any record), ``num_examples``, ``dataset_size`` (UTF-8 bytes of
+    all values), ``download_size`` (bytes on disk) and ``size_in_bytes`` (both).
+    Files of zero bytes are left out.
+
+    Raises ``MalformedInstructionFile``, naming the files, when any is valid in neither layout.
+    """
+    base, out_dir = root.rstrip("/"), out_dir or workspace(spark, "load_folder")
+    records, files = parse_files(spark, base, [base], f"{out_dir}/parsed")
+    check_layouts(files)
+    stored = write_table(number_records(records, files), f"{out_dir}/dataset")
+    sums = stored.groupBy("source_file").agg(
+        F.sum(dataset_size()).alias("bytes"), *[F.count(c).alias(f"n_{c}") for c in RECORD_FIELDS]
+    )
+    fields = F.array(*[
+        F.when(F.col(f"n_{c}") > 0, F.struct(F.lit(c).alias("name"), F.lit("string").alias("dtype")))
+        for c in RECORD_FIELDS
+    ])
+    size = F.coalesce("bytes", F.lit(0))
+    described = files.join(sums, "source_file", "left").select(
+        "source_file", "layout", F.array_compact(fields).alias("features"),
+        F.coalesce("num_examples", F.lit(0)).alias("num_examples"), size.alias("dataset_size"),
+        F.col("file_size").alias("download_size"), (F.col("file_size") + size).alias("size_in_bytes"),
+    )
+    return write_table(described, f"{out_dir}/manifest")

@@ -1,25 +1,15 @@
 """Instruction records: the declared schema and the JSON file reader.
 
-Records are read in file order and numbered with a dense ``row_id`` so that
-positional steps (the training cap) are well defined. JSON Lines files are
-split across tasks like any text file; a JSON array file is parsed whole by
-one task, so large corpora should use JSON Lines.
-
-Numbering works without a global sort: each file split's rows carry
-``monotonically_increasing_id()`` values that are consecutive within the
-split, so a small table of per-split counts (one row per split) gives every
-split its starting offset, and a join adds it back.
-
-The JSON is parsed once: the parsed rows are written as Parquet to the job's
-workspace, and both the per-split counts and the numbered result read that
-table instead of parsing the files again.
+Files hold JSON objects, either one to a line (JSON Lines) or in one array. Both layouts are read the same way and split across tasks, however large a file
+is: the text is cut after every closing brace, and a cut ends a record unless it
+lies inside a string, which the number of quotes before it tells. Small sums per
+file split carry that count, and the record numbers, from one split to the next.
+Only a file with objects inside its records is parsed whole, by one task.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlparse
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -27,20 +17,23 @@ from tunedata.sources.tables import workspace, write_table
 
 RECORD_FIELDS = ["instruction", "input", "output", "system"]
 RECORD_SCHEMA = StructType([StructField(c, StringType(), True) for c in RECORD_FIELDS])
-# Split offset tables up to this many rows (one per file split) are broadcast.
-_BROADCAST_SPLITS = 100_000
+SPLIT = ["_path", "_block"]
 
 
 class MalformedInstructionFile(ValueError):
     """Raised when an instruction file is not valid JSON of its layout."""
 
 
-def _uri_path(spark: SparkSession, path: str) -> str:
-    """The path component of ``path`` once qualified (no scheme or authority)."""
+def _source_file(spark: SparkSession, root: str) -> Column:
+    """The path below ``root`` of the file that ``_path`` names as an encoded URI."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
+    base = str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
+    # Decoding would turn a plus sign into a space.
+    encoded = F.replace(F.regexp_replace("_path", "^[^/]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(encoded)
+    return F.substring(path, len(base) + 2, F.length(path))
 
 
 def _strict_json(text: str, kind: str) -> tuple[Column, Column]:
@@ -50,103 +43,206 @@ def _strict_json(text: str, kind: str) -> tuple[Column, Column]:
     the text, whatever else stands there makes the object invalid or adds a key.
     """
     wrapped = F.concat(F.lit('{"v":'), F.col(text), F.lit(',"end":0}'))
-    parsed = F.from_json(wrapped, f"v {kind}, end int")
+    parsed = F.from_json(wrapped, f"v {kind}, end int", {"allowSingleQuotes": "false"})
     whole = parsed["v"].isNotNull() & parsed["end"].isNotNull() & (F.size(F.json_object_keys(wrapped)) == 2)
     return parsed["v"], F.coalesce(whole, F.lit(False))
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    value, whole = _strict_json("value", RECORD_SCHEMA.simpleString())
-    lines = spark.read.text(paths).select(
-        "value",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("_block"),
+def _without_space(text: Column) -> Column:
+    return F.translate(text, " \t\r\n", "")
+
+
+def _pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The text between closing braces, with running counts within each file split.
+
+    ``quotes`` counts the quotes up to the end of the piece, ``even`` the pieces so
+    far that end after an even number of them, ``place`` all pieces so far.
+    """
+    unescaped = F.regexp_replace("value", r"(?s)\\.", "")
+    own = F.length(unescaped) - F.length(F.replace(unescaped, F.lit('"'), F.lit("")))
+    so_far = Window.partitionBy(*SPLIT).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        spark.read.text(paths, lineSep="}", recursiveFileLookup=True)
+        .select(
+            "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_seq"),
+            own.alias("own_quotes"),
+        )
+        .withColumns({"quotes": F.sum("own_quotes").over(so_far), "place": F.row_number().over(so_far).cast("long")})
+        .withColumn("even", F.sum((F.col("quotes") % 2 == 0).cast("long")).over(so_far))
     )
-    parsed = lines.filter(F.trim("value") != "").select("*", value.alias("_r"), whole.alias("_whole"))
-    return parsed.select(
-        *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS],
-        (~F.col("_whole")).alias("_bad"), "_path", "file_size", "_block",
-        F.monotonically_increasing_id().alias("_seq"),
+
+
+def _splits(pieces: DataFrame) -> DataFrame:
+    """One row per file split: what the splits before it in the file add up to."""
+    file = Window.partitionBy("_path")
+    earlier = file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    ends = F.when(F.col("odd_start"), F.col("_place") - F.col("_even")).otherwise(F.col("_even"))
+    return (
+        pieces.groupBy(*SPLIT).agg(
+            F.max("quotes").alias("_quotes"), F.max("even").alias("_even"), F.max("place").alias("_place"),
+            F.sum(F.octet_length("value") + 1).alias("_bytes"),
+        )
+        .withColumn("odd_start", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2 == 1)
+        .select(
+            *SPLIT, "odd_start",
+            F.coalesce(F.sum(ends).over(earlier), F.lit(0)).alias("records_before"),
+            F.sum("_bytes").over(file).alias("file_bytes"),
+            F.when(F.col("_block") == F.max("_block").over(file), F.col("_place")).alias("last_place"),
+        )
     )
 
 
-def _read_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    value, whole = _strict_json("value", f"array<{RECORD_SCHEMA.simpleString()}>")
-    files = spark.read.text(paths, wholetext=True).select(
-        "value",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_size").alias("file_size"),
+def _records(placed: DataFrame) -> DataFrame:
+    """The text of every record, with its number in the file and what stands before it."""
+    whole = F.col("ends_record") & F.col("starts_record")
+    # Only records with a brace inside a string have several pieces.
+    joined = placed.filter(~whole).groupBy("_path", "record").agg(
+        F.array_sort(F.collect_list(F.struct("_block", "_seq", "value"))).alias("parts")
     )
-    # A malformed file becomes one row that marks it.
-    parsed = files.select(
-        "_path", "file_size", (~whole).alias("_bad"),
-        F.when(whole, value).otherwise(F.array(F.lit(None).cast(RECORD_SCHEMA))).alias("_recs"),
+    return placed.filter(whole).select("_path", "record", "value").unionByName(
+        joined.select("_path", "record", F.array_join(F.col("parts.value"), "}").alias("value"))
+    ).select(
+        "_path", "record", F.substring_index("value", "{", 1).alias("lead"), F.concat("value", F.lit("}")).alias("text")
+    ).select("_path", "record", "lead", F.expr("substring(text, length(lead) + 1)").alias("text"))
+
+
+def _parse_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The records of files that hold objects within their records; one task parses each file."""
+    texts = spark.read.text(paths, wholetext=True).select("value", F.col("_metadata.file_path").alias("_path"))
+    is_array = F.startswith(_without_space(F.col("value")), F.lit("["))
+    value, valid = _strict_json("value", f"array<{RECORD_SCHEMA.simpleString()}>")
+    # A malformed array becomes one null record.
+    items = F.when(valid, value).otherwise(F.array(F.lit(None).cast(RECORD_SCHEMA)))
+    arrays = texts.filter(is_array).select("_path", F.posexplode(items).alias("record", "_r")).select(
+        "*", F.col("_r").isNotNull().alias("_in_array"), F.lit(False).alias("_on_line")
     )
-    return parsed.select("_path", "file_size", "_bad", F.posexplode("_recs").alias("_pos", "_r")).select(
-        *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS],
-        "_bad", "_path", "file_size",
-        F.lit(0).cast("bigint").alias("_block"), F.col("_pos").cast("bigint").alias("_seq"),
+    lines = F.filter(F.split("value", "\n"), lambda line: _without_space(line) != "")
+    value, valid = _strict_json("text", RECORD_SCHEMA.simpleString())
+    return arrays.unionByName(
+        texts.filter(~is_array).select("_path", F.posexplode(lines).alias("record", "text")).select(
+            "_path", "record", value.alias("_r"), F.lit(False).alias("_in_array"), valid.alias("_on_line")
+        )
     )
 
 
+def parse_files(spark: SparkSession, root: str, paths: list[str], out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The records and the files under ``paths``, as two tables written to ``out_dir``.
+
+    Records have ``source_file``, ``record`` (from 0 in each file) and the record fields.
+    Files have ``source_file``, ``file_size``, ``num_examples`` and ``layout``: ``'lines'``,
+    ``'array'``, or null for a file that is valid in neither. Files of zero bytes are left out.
+    """
+    pieces = write_table(_pieces(spark, paths), f"{out_dir}/pieces", compression="zstd")
+    splits = write_table(_splits(pieces), f"{out_dir}/splits")
+    odd = F.col("odd_start").cast("int")
+    ends = (F.col("quotes") + odd) % 2 == 0
+    so_far = F.when(F.col("odd_start"), F.col("place") - F.col("even")).otherwise(F.col("even"))
+    # Every piece but the text after a file's last brace was followed by a brace.
+    is_rest = (F.col("place") == F.col("last_place")) & (F.col("file_bytes") == F.col("file_size") + 1)
+    placed = pieces.join(splits, SPLIT).select(
+        *SPLIT, "_seq", "value", ends.alias("ends_record"),
+        ((F.col("quotes") - F.col("own_quotes") + odd) % 2 == 0).alias("starts_record"),
+        (F.col("records_before") + so_far - ends.cast("long")).alias("record"),
+        F.coalesce(is_rest, F.lit(False)).alias("is_rest"),
+    )
+
+    value, valid = _strict_json("text", RECORD_SCHEMA.simpleString())
+    mark, first = _without_space(F.col("lead")), F.col("record") == 0
+    in_array = mark == F.when(first, "[").otherwise(",")
+    on_line = (mark == "") & ~F.contains("text", F.lit("\n")) & (first | F.contains("lead", F.lit("\n")))
+    parsed = _records(placed.filter(~F.col("is_rest"))).select(
+        "_path", "record", value.alias("_r"), (valid & in_array).alias("_in_array"), (valid & on_line).alias("_on_line")
+    )
+    name = _source_file(spark, root)
+    columns = [
+        name.alias("source_file"), F.col("record").cast("long").alias("record"),
+        *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS], "_in_array", "_on_line",
+    ]
+    records = write_table(parsed.select(columns), f"{out_dir}/records")
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("_in_array").alias("n_array"),
+            F.count_if("_on_line").alias("n_lines"),
+        )
+
+    rests = placed.filter("is_rest").select(name.alias("source_file"), _without_space(F.col("value")).alias("rest"))
+    sizes = splits.groupBy("_path").agg(F.max("file_bytes").alias("read")).select(name.alias("source_file"), "read")
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("file_size")
+    ).select(name.alias("source_file"), "file_size")
+    found = listed.join(count(records), "source_file", "left").join(rests, "source_file", "left").join(
+        sizes, "source_file", "left"
+    ).fillna({"n": 0, "n_array": 0, "n_lines": 0, "rest": "", "read": 0})
+    whole = (F.col("read") - F.col("file_size")).isin(0, 1)
+    layout = F.when(
+        whole & (F.col("n") == F.col("n_array")) & (F.col("rest") == F.when(F.col("n") == 0, "[]").otherwise("]")), "array"
+    ).when(whole & (F.col("n") == F.col("n_lines")) & (F.col("rest") == ""), "lines")
+    files = write_table(
+        found.select("source_file", "file_size", F.col("n").alias("num_examples"), layout.alias("layout")),
+        f"{out_dir}/files",
+    )
+    unclear = files.filter("layout IS NULL").select("source_file", "file_size")
+    again = [f"{root}/{r['source_file']}" for r in unclear.collect()]
+    if again:
+        nested = write_table(_parse_whole(spark, again).select(columns), f"{out_dir}/nested_records")
+        layout = F.when(F.col("n") == F.col("n_array"), "array").when(F.col("n") == F.col("n_lines"), "lines")
+        files = files.filter("layout IS NOT NULL").unionByName(
+            unclear.join(count(nested), "source_file", "left").select(
+                "source_file", "file_size", F.col("n").alias("num_examples"), layout.alias("layout")
+            )
+        )
+        records = records.join(unclear.select("source_file"), "source_file", "left_anti").unionByName(nested)
+    return records.select("source_file", "record", *RECORD_FIELDS), files
+
+
+def number_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """``records`` with ``row_id``, dense from 0 over files in path order, and ``file_size``.
+
+    Only the table of files is put in order, never the records.
+    """
+    earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select(
+        "source_file", "file_size", F.coalesce(F.sum("num_examples").over(earlier), F.lit(0)).alias("_start")
+    )
+    return records.join(starts, "source_file").select(
+        (F.col("_start") + F.col("record")).alias("row_id"), "source_file", "file_size", *RECORD_FIELDS
+    )
+
+
+def check_layouts(files: DataFrame, layouts: dict[str, str] | None = None) -> None:
+    """Raise :class:`MalformedInstructionFile` naming the files without a valid, or the declared, layout."""
+    wrong = F.col("layout").isNull()
+    if layouts:
+        declared = files.sparkSession.createDataFrame(list(layouts.items()), "source_file string, declared string")
+        files = files.join(declared, "source_file")
+        wrong = wrong | (F.col("layout") != F.col("declared"))
+    bad = [r["source_file"] for r in files.filter(wrong).select("source_file").orderBy("source_file").collect()]
+    if bad:
+        raise MalformedInstructionFile("malformed instruction file(s): " + ", ".join(bad))
+
+
 def read_instructions(
-    spark: SparkSession, root: str, layouts: dict[str, str], out_dir: str | None = None
+    spark: SparkSession, root: str, layouts: dict[str, str] | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Read instruction files under ``root`` into a table numbered in file order.
+    """Read the instruction files under the folder ``root`` into a table numbered in file order.
 
-    ``layouts`` maps each file's path relative to ``root`` to ``'lines'``
-    (JSON Lines) or ``'array'`` (one JSON array). The result has ``row_id``
+    By default all files are read, each in the layout it is found to have. ``layouts``
+    names the files to read instead, by path relative to ``root``, and the layout each must
+    have: ``'lines'`` (JSON Lines) or ``'array'`` (one JSON array). The result has ``row_id``
     (dense from 0 over files ordered by relative path, then position in the
     file), ``source_file``, ``file_size`` and the four record fields; a missing
     key reads as null. The schema is declared, never inferred.
 
     Raises :class:`MalformedInstructionFile`, naming the files, when any file
-    is not valid JSON of its layout; nothing is returned in that case. The
-    parsed rows are kept under ``out_dir`` (a fresh workspace by default).
+    is not valid JSON of its layout; nothing is returned in that case. The parsed
+    rows are kept under ``out_dir`` (a fresh workspace by default).
     """
     base = root.rstrip("/")
-    base_path = _uri_path(spark, base)
-    lines = [f"{base}/{p}" for p, lay in sorted(layouts.items()) if lay == "lines"]
-    arrays = [f"{base}/{p}" for p, lay in sorted(layouts.items()) if lay != "lines"]
-    parts = []
-    if lines:
-        parts.append(_read_lines(spark, lines))
-    if arrays:
-        parts.append(_read_arrays(spark, arrays))
-    if not parts:
+    paths = [base] if layouts is None else [f"{base}/{p}" for p in sorted(layouts)]
+    if not paths:
         raise ValueError("no instruction files given")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    out_dir = out_dir or workspace(spark, "read_instructions")
-    parsed = write_table(rows, f"{out_dir}/parsed")
-
-    # One row per file split, from the parsed table's few narrow columns.
-    splits = parsed.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_seq").alias("_first"),
-        F.count_if("_bad").alias("_nbad"),
-    ).collect()
-
-    def relative(uri: str) -> str:
-        p = unquote(urlparse(uri).path)
-        return p[len(base_path) + 1:] if p.startswith(base_path + "/") else p
-
-    rel = {r["_path"]: relative(r["_path"]) for r in splits}
-    bad_files = sorted({rel[r["_path"]] for r in splits if r["_nbad"] > 0})
-    if bad_files:
-        raise MalformedInstructionFile("malformed instruction file(s): " + ", ".join(bad_files))
-    offsets = []
-    start = 0
-    for r in sorted(splits, key=lambda r: (rel[r["_path"]].encode("utf-8"), r["_block"])):
-        offsets.append((r["_path"], r["_block"], rel[r["_path"]], r["_first"], start))
-        start += r["_n"]
-    off = spark.createDataFrame(offsets, "_path string, _block long, source_file string, _first long, _start long")
-    if len(offsets) <= _BROADCAST_SPLITS:
-        off = F.broadcast(off)
-    j = parsed.join(off, ["_path", "_block"], "inner")
-    return j.select(
-        (F.col("_start") + F.col("_seq") - F.col("_first")).alias("row_id"),
-        "source_file", "file_size", *RECORD_FIELDS,
-    )
+    records, files = parse_files(spark, base, paths, out_dir or workspace(spark, "read_instructions"))
+    check_layouts(files, layouts)
+    return number_records(records, files)
