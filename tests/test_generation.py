@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tunedata.operators import generation
-from tunedata.plans.generation import generate_replies
+from tunedata.operators import finetuning, generation
+from tunedata.plans.generation import evaluate_holdout, generate_replies
 
 
 def _allowed(model, ids, setting):
@@ -64,3 +64,30 @@ def test_settings_without_sampling_or_limits():
     greedy = generation.choose(scores, {"do_sample": False}, draw.random(50))
     narrow = {"do_sample": True, "top_k": 0, "top_p": 1e-9, "temperature": 1.0}
     assert greedy.tolist() == scores.argmax(axis=1).tolist() == generation.choose(scores, narrow, draw.random(50)).tolist()
+
+
+def test_gradients_match_small_changes_of_the_loss():
+    draw = np.random.default_rng(2)
+    shapes = {"embed_tokens": (9, 4), "embed_positions": (6, 4), "lm_head": (9, 4)}
+    model = {name: draw.normal(size=shapes.get(name, (4, 4))) for name in [*shapes, "q_proj", "k_proj", "v_proj", "o_proj"]}
+    ids = draw.integers(0, 9, (3, 6))
+    mask = np.array([[1] * 6, [1, 1, 1, 0, 0, 0], [0] * 6])
+    labels = np.where(draw.random(ids.shape) < 0.2, finetuning.IGNORED, ids)
+    _, count, gradients = finetuning.loss_and_gradients(model, ids, mask, labels)
+    assert count == (labels[:, 1:] != finetuning.IGNORED).sum()
+    for name in finetuning.ADAPTED:
+        for place in np.ndindex(4, 4):
+            sides = []
+            for change in (1e-5, -1e-5):
+                moved = {**model, name: model[name].copy()}
+                moved[name][place] += change
+                sides.append(finetuning.loss_and_gradients(moved, ids, mask, labels)[0])
+            assert gradients[name][place] == pytest.approx((sides[0] - sides[1]) / 2e-5, abs=1e-6)
+
+
+def test_the_adapter_lowers_the_loss_on_held_out_examples(spark, sf0001, tmp_out):
+    row = evaluate_holdout(spark, sf0001, tmp_out, steps=8).first()
+    test = spark.read.parquet(f"{tmp_out}/dataset/examples").filter("split = 'test'").count()
+    assert (row.examples, row.labels) == (test, test * 255)
+    assert row.tuned_loss < 0.97 * row.base_loss
+    assert spark.read.parquet(f"{tmp_out}/adapter").count() == 4
