@@ -44,8 +44,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return packing.pack_documents(docs, tokenizer_json())
+    """Place the documents, as token ids, in training sequences."""
+    return packing.pack_documents(docs, tokenizer_json(), keep_ids=True)
 
 
 STAGES = [

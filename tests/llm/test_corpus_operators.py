@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tunedata.llm import (
     archive, packing, passages, personal_data, quality_model, quality_rules, sharding, simhash, token_counts,
     token_files,
@@ -113,6 +114,16 @@ def test_packing_places_every_id_once(docs, empty, tokenizer_json, encode):
     assert packing.pack_documents(empty, tokenizer_json).count() == 0
 
 
+def test_pipeline_result_holds_the_ids_of_every_document(spark, tmp_out, encode):
+    texts = {1: LONG * 200, 2: "A short text.", 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    _, pack = corpus_pipeline.STAGES[-1]
+    pieces = defaultdict(list)
+    for r in sorted(pack(spark, docs, tmp_out).collect(), key=lambda r: r.start):
+        pieces[r.doc_id] += r.ids
+    assert pieces == {k: [*encode(t), 0] for k, t in texts.items()}
+
+
 def test_pack_plan_uses_every_piece_and_wastes_little():
     draw = random.Random(2)
     histogram = Counter(draw.randint(1, 1024) for _ in range(20_000))
