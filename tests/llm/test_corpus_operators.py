@@ -281,6 +281,25 @@ def test_redaction_keeps_everything_else(docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_unusual_spellings_are_redacted_in_tables_of_any_size(spark):
+    # Numbers and addresses are made up for the test.
+    texts = {
+        "In 2024 (212) 555-0134 was ours.": "In 2024 [PHONE] was ours.",
+        "Or 212-555-0134. 12 people": "Or [PHONE]. 12 people",
+        "ask (017) 555-7713 first": "ask [PHONE] first",
+        "call me at 2125550134": "call me at [PHONE]",
+        "so +1 (826) 555-4081 190.137.223.204": "so [PHONE] [IP]",
+        "so jo.doe [at] mail [dot] org it is": "so [EMAIL] it is",
+        "card 4111.1111.1111.1111 and host 10-0-0-12": "card [CARD] and host [IP]",
+    }
+    kept = ["on 2024-01-15 10 left", "order 2125550134", "key a2125550134f", "sum 1.234.567.890", "10-20-30-40"]
+    texts |= dict(zip(kept, kept))
+    for copies in (1, 300):
+        rows = [(f"{k} {text}", f"{k} {want}") for k in map("x".__mul__, range(1, copies + 1)) for text, want in texts.items()]
+        got = personal_data.redact_personal_data(spark.createDataFrame(rows, "text string, want string"))
+        assert {r.want: r.text for r in got.collect() if r.text != r.want} == {}
+
+
 def test_quality_classifier_on_held_out_documents(spark, data_root, docs, empty):
     folder = data_root / "sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -1,10 +1,12 @@
 """Finding and redacting personal data: email addresses, IP addresses, card and phone numbers.
 
 Strict patterns and checks give the certain spans. Wider patterns propose further
-ones, which may overlap; boosted trees judge each by its format and surroundings,
-having learnt from which proposals the strict checks confirm. A proposal is taken
-only above a threshold at which, on documents the trees never saw, nearly all
-proposals were confirmed ones. Everything runs as SQL expressions.
+ones, which may overlap. Evidence such as a number plan, a host ending or an announcing
+word speaks for or against most proposals and settles them, whatever else the table
+holds. Boosted trees judge the unclear rest by format and surroundings, having learnt
+from the settled ones and from typical formats. They take a proposal only above a
+threshold at which, among proposals they never saw and no strict pattern covers, nearly
+all had evidence for them. Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -33,6 +35,15 @@ def _from_run(characters: str) -> str:
     return rf"(?:\G|(?<!{characters}))"
 
 
+#: National phone numbers: (212) 555-0134, 01 23 45 67 89, 020 7946 0958.
+_PLAN = (
+    r"(?<![0-9][.-]|[0-9A-Za-z+])(?:"
+    r"(?:\+?1[\x20.-]?)?(?:\([2-9][0-9]{2}\)[\x20.-]?|[2-9][0-9]{2}[\x20.-])[2-9][0-9]{2}[\x20.-][0-9]{4}"
+    r"|0[1-9](?:[\x20.-][0-9]{2}){4}"
+    r"|(?:\(0[1-9][0-9]{1,3}\)\x20?|0[1-9][0-9]{1,3}[\x20-])[0-9]{3,4}[\x20-]?[0-9]{3,5}"
+    r")(?![0-9A-Za-z]|[.-][0-9])"
+)
+
 #: Possessive repeats: what follows can never need a character back.
 STRICT = {
     "email": rf"{_from_run(_LOCAL)}{_LOCAL}++@{_HOST}++(?:\.{_HOST}++)++",
@@ -45,18 +56,46 @@ WIDE = {
              rf"{_HOST}++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?){_HOST}++)++",
     "ip": rf"{_from_run('[0-9]')}[0-9]++(?:[._-][0-9]++){{3}}",
     "card": r"[0-9](?:[\x20._-]?[0-9])++",
-    "phone": r"[+(]?[0-9](?:[\x20().-]{0,3}[0-9])++",
+    # A number just before a phone number is not part of it.
+    "phone": rf"{_PLAN}|[+(]?[0-9](?:(?![\x20.-]{{1,2}}{_PLAN})[\x20().-]{{0,3}}[0-9])++",
 }
 #: Digits that a wide match needs to be worth judging.
 WIDE_DIGITS = {"email": (0, 10**6), "ip": (4, 12), "card": (12, 19), "phone": (9, 15)}
 
-#: Words that announce personal data, in the text just before a span.
-CUES = r"(?i)(mail|contact|phone|tel|call|fax|mobile|card|visa|account|\bip\b|address|host)[^A-Za-z]*$"
+#: Words that announce each kind, in the text just before a span.
+CUES = {
+    kind: rf"(?i)\b({words})(\s+(number|no|address|at|is|on|me|us))*[^A-Za-z]*$" for kind, words in {
+        "email": "e-?mail|mail|contact|write|address", "ip": "ip|ipv4|host|server|address",
+        "card": "card|visa|mastercard|amex|credit", "phone": "phone|telephone|tel|call|fax|mobile|cell|contact",
+    }.items()
+}
 FEATURES = ["kind", "digits", "marks", "cue", "left", "right"]
-FOUND = "array<struct<start:int,kind:int,end:int,digits:int,marks:int,cue:int,left:int,right:int,text:string>>"
-
-#: Share of confirmed proposals that a threshold must reach, and the fewest proposals to judge it by.
-PRECISION, LEAST_PROPOSALS = 0.98, 50
+FOUND = ("array<struct<start:int,kind:int,end:int,digits:int,marks:int,cue:int,left:int,right:int,"
+         "evidence:int,text:string>>")
+FOR, AGAINST, UNCLEAR = 1, 0, -1
+
+#: Endings of host names besides the two-letter ones of countries.
+HOST_ENDING = r"(?i)[^a-z0-9-]([a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|dev|app|cloud|online|example)$"
+#: Dates, and four short groups as in an IP address, are no phone numbers.
+OTHER_NUMBER = (r"^([0-9]{4}[\x20.-][0-9]{1,2}[\x20.-][0-9]{1,2}|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4})(?![0-9])"
+                r"|^[0-9]{1,3}([._-][0-9]{1,3}){3}$")
+THOUSANDS = r"^[0-9]{1,3}([\x20.][0-9]{3})+$"
+
+#: Share of proposals with evidence for them that a threshold must reach.
+PRECISION = 0.98
+#: Typical formats as (features, count, positives). They count like proposals of the table, so small tables
+#: are judged too and large ones by what they hold.
+TYPICAL = [
+    ((KINDS.index(kind), digits, marks, cue, left, right), 50, 50 * (good and left < 2 and right < 2))
+    for kind, digits, marks, cue, good in [
+        ("email", 0, 3, 0, True), ("email", 0, 8, 0, True), ("email", 0, 8, 1, True), ("email", 4, 8, 0, True),
+        ("ip", 8, 3, 0, False), ("ip", 8, 3, 1, True), ("ip", 11, 3, 0, False), ("ip", 11, 3, 1, True),
+        ("card", 13, 0, 0, False), ("card", 13, 3, 1, True), ("card", 16, 0, 0, False), ("card", 16, 3, 1, True),
+        ("phone", 10, 0, 0, False), ("phone", 10, 2, 0, True), ("phone", 10, 4, 0, True), ("phone", 10, 4, 1, True),
+        ("phone", 13, 0, 0, False), ("phone", 13, 4, 0, True),
+    ]
+    for left, right in [(0, 0), (0, 1), (2, 0), (0, 2), (2, 2)]
+]
 
 
 def _digits(text: Column) -> Column:
@@ -95,7 +134,28 @@ def _side(character: Column) -> Column:
     )
 
 
-def _matches(text: Column, kind: str, pattern: str, possible: Column) -> Column:
+def _evidence(kind: str, text: Column, cue: Column, inside: Column) -> Column:
+    """Whether a proposal of ``kind`` has evidence ``FOR`` or ``AGAINST`` it, or is ``UNCLEAR``.
+
+    ``cue`` tells whether a word announces it, ``inside`` whether it is part of a longer word.
+    """
+    if kind == "email":
+        return F.when(text.rlike(HOST_ENDING), FOR).when(text.rlike("[^A-Za-z-][0-9]+$"), AGAINST).otherwise(UNCLEAR)
+    if kind == "ip":
+        numbers = F.regexp_replace(text, "[_-]", ".")
+        wrong = inside | text.rlike("(^|[._-])0[0-9]") | ~_valid("ip", numbers)
+        return F.when(wrong, AGAINST).when(cue, FOR).otherwise(UNCLEAR)
+    if kind == "card":
+        short = F.length(_digits(text)) < 14
+        wrong = inside | F.when(short, ~cue).otherwise(~_valid("card", text))
+        return F.when(wrong, AGAINST).when(~short & text.rlike("^[2-6]"), FOR).otherwise(UNCLEAR)
+    return (
+        F.when(inside | text.rlike(OTHER_NUMBER), AGAINST).when(cue | text.rlike(f"^(?:{_PLAN})$"), FOR)
+        .when(text.rlike("^[0-9]+$") | text.rlike(THOUSANDS), AGAINST).otherwise(UNCLEAR)
+    )
+
+
+def _matches(text: Column, kind: str, pattern: str, possible: Column, certain: bool) -> Column:
     """All matches of ``pattern`` with their places and features, from the text between them."""
     found = F.when(possible, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
     between = F.when(F.size(found) > 0, F.split(text, pattern, -1))
@@ -109,13 +169,15 @@ def _matches(text: Column, kind: str, pattern: str, possible: Column) -> Column:
         start = done["at"] + F.length(before)
         end = start + F.length(match)
         digits = F.length(_digits(match))
+        cue = F.right(before, F.lit(24)).rlike(CUES[kind])
+        left, right = _side(F.right(before, F.lit(1))), _side(F.left(part["after"], F.lit(1)))
+        evidence = F.lit(FOR) if certain else _evidence(kind, match, cue, (left == 2) | (right == 2))
         span = F.struct(
             start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
             F.least(digits, F.lit(20)).alias("digits"),
             F.least(F.length(F.regexp_replace(match, "[A-Za-z0-9]", "")), F.lit(8)).alias("marks"),
-            F.right(before, F.lit(24)).rlike(CUES).cast("int").alias("cue"),
-            _side(F.right(before, F.lit(1))).alias("left"), _side(F.left(part["after"], F.lit(1))).alias("right"),
-            match.alias("text"),
+            cue.cast("int").alias("cue"), left.alias("left"), right.alias("right"),
+            evidence.alias("evidence"), match.alias("text"),
         )
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
@@ -127,7 +189,7 @@ def _matches(text: Column, kind: str, pattern: str, possible: Column) -> Column:
 def certain_spans(text: Column) -> Column:
     """Spans that match a strict pattern and pass its check."""
     def found(kind: str) -> Column:
-        matches = _matches(text, kind, STRICT[kind], _possible(text, kind))
+        matches = _matches(text, kind, STRICT[kind], _possible(text, kind), certain=True)
         return F.filter(matches, lambda s: _valid(kind, s["text"]))
     return F.concat(*map(found, KINDS))
 
@@ -135,7 +197,7 @@ def certain_spans(text: Column) -> Column:
 def proposed_spans(text: Column) -> Column:
     """Spans that match a wide pattern."""
     def found(kind: str) -> Column:
-        matches = _matches(text, kind, WIDE[kind], _possible(text, kind))
+        matches = _matches(text, kind, WIDE[kind], _possible(text, kind), certain=False)
         return F.filter(matches, lambda s: s["digits"].between(*WIDE_DIGITS[kind]))
     return F.concat(*map(found, KINDS))
 
@@ -144,52 +206,52 @@ def _possible(text: Column, kind: str) -> Column:
     return text.rlike(r"@|[(\[]at[)\]]") if kind == "email" else text.rlike("[0-9]")
 
 
-def _overlaps(span: Column, others: Column, same_kind: bool = False) -> Column:
-    def meets(other: Column) -> Column:
-        crossing = (other["start"] < span["end"]) & (span["start"] < other["end"])
-        return crossing & (other["kind"] == span["kind"]) if same_kind else crossing
-    return F.exists(others, meets)
+def _overlaps(span: Column, others: Column) -> Column:
+    return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Trees for the log-odds of a proposal, and the least score to take one, by kind."""
+    """Trees for the log-odds of an unclear proposal, and the least score to take one, by kind."""
 
     trees: list[Leaf | Split]
     thresholds: dict[int, float]
 
     def takes(self, span: Column) -> Column:
+        settled = span["evidence"] == FOR
         if not self.thresholds:
-            return F.lit(False)
+            return settled
         features = [span[f] for f in FEATURES]
         score = reduce(add, (t.column(features) for t in self.trees))
         least = F.lit(None).cast("double")
         for kind, threshold in self.thresholds.items():
             least = F.when(span["kind"] == kind, threshold).otherwise(least)
-        return F.coalesce(score >= least, F.lit(False))
+        return settled | ((span["evidence"] == UNCLEAR) & F.coalesce(score >= least, F.lit(False)))
 
 
 def fit_spans(found: DataFrame) -> SpanModel:
     """Learn from the proposals of all rows of ``found`` (``certain``, ``proposed``, ``fold``).
 
-    Rows with ``fold`` 0 set the thresholds, the others train the trees. Only counts per
-    feature combination reach the driver, and the features have few values.
+    Proposals with evidence train the trees, except in rows with ``fold`` 0: those that no
+    certain span covers set the thresholds. Only counts per feature combination reach the
+    driver, and the features have few values.
     """
-    confirmed = F.transform(
-        "proposed",
-        lambda s: F.struct(*(s[f].alias(f) for f in FEATURES), _overlaps(s, F.col("certain"), True).alias("confirmed")),
-    )
-    learning = F.col("fold") != 0
+    judged = F.transform("proposed", lambda s: F.struct(
+        *(s[f].alias(f) for f in [*FEATURES, "evidence"]), _overlaps(s, F.col("certain")).alias("covered")
+    ))
+    learning, good = F.col("fold") != 0, F.col("evidence") == FOR
+    held_out = ~learning & ~F.col("covered")
     rows = (
-        found.select("fold", F.explode(confirmed).alias("s")).select("fold", "s.*").groupBy(*FEATURES).agg(
-            F.count_if(learning), F.count_if(learning & F.col("confirmed")),
-            F.count_if(~learning), F.count_if(~learning & F.col("confirmed")),
+        found.select("fold", F.explode(judged).alias("s")).select("fold", "s.*").filter(F.col("evidence") != UNCLEAR)
+        .groupBy(*FEATURES).agg(
+            F.count_if(learning), F.count_if(learning & good), F.count_if(held_out), F.count_if(held_out & good),
         ).orderBy(*FEATURES).collect()
     )
     cells = [(tuple(r[: len(FEATURES)]), *r[len(FEATURES):]) for r in rows]
+    cells += [(features, n, positives, n, positives) for features, n, positives in TYPICAL]
     trees = boost([(features, n, positives) for features, n, positives, _, _ in cells])
     thresholds = {}
-    for kind in range(len(KINDS)) if trees else ():
+    for kind in range(len(KINDS)):
         held = sorted(
             ((sum(t.score(f) for t in trees), n, p) for f, _, _, n, p in cells if f[0] == kind and n), reverse=True
         )
@@ -197,7 +259,7 @@ def fit_spans(found: DataFrame) -> SpanModel:
         for k, (score, n, p) in enumerate(held):
             total, positives = total + n, positives + p
             last = k + 1 == len(held) or held[k + 1][0] < score
-            if last and total >= LEAST_PROPOSALS and positives >= PRECISION * total:
+            if last and positives >= PRECISION * total:
                 thresholds[kind] = score
     return SpanModel(trees, thresholds)
 
