@@ -6,57 +6,21 @@ All documents here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.llm.conftest import LONG, odd_rows as _rows
 from tunedata.llm import (
     archive, packing, passages, personal_data, quality_model, quality_rules, sharding, simhash, token_counts,
     token_files,
 )
-from tunedata.llm.token_ids import TextEncoder, read_tokenizer
-
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, ids string, task int, spans string"
-LONG = "one two three four five six seven eight nine ten eleven twelve. "
-
-
-def _rows():
-    texts = [
-        None, "", " ", "\n", "word", "two  spaces\tand a tab", "<|endoftext|> é 漢字 😀 don't", LONG, LONG, LONG + "end",
-        "x" * 30_000, LONG * 400, "Mail a.b@c.example.org or call +1 (234) 555-1234 now", "4111 1111 1111 1111 and 10.0.0.300",
-    ]
-    rows = [(k, t, None if k % 3 else "en", "src", 0, "clash", 1, "clash") for k, t in enumerate(texts)]
-    return [*rows, rows[7], (None, "no id", None, None, None, None, None, None)]
-
-
-@pytest.fixture(scope="module")
-def docs(spark):
-    return spark.createDataFrame(_rows(), SCHEMA)
-
-
-@pytest.fixture(scope="module")
-def empty(spark):
-    return spark.createDataFrame([], SCHEMA)
-
-
-@pytest.fixture(scope="module")
-def tokenizer_json():
-    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-
-
-@pytest.fixture(scope="module")
-def encode(tokenizer_json):
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
+from tunedata.llm.token_ids import TextEncoder
 
 def _crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())

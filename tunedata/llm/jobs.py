@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunedata.llm import (
     archive,
     packing,
     passages,
+    pattern_packing,
     personal_data,
     quality_model,
     quality_rules,
+    repeated_runs,
     sharding,
     simhash,
+    source_divergence,
     token_counts,
     token_files,
 )
@@ -106,3 +109,35 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labels outside the held-out quarter."""
     scored = quality_model.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """The periodic runs of every text: their number, the most repetitive one, and checksums.
+
+    The most repetitive run is that of the greatest length in periods; of equal ones, the first.
+    """
+    found = repeated_runs.repeated_runs(documents)
+
+    def better(best: Column, run: Column) -> Column:
+        return F.when(
+            best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run
+        ).otherwise(best)
+
+    run_type = found.schema["runs"].dataType.elementType
+    best = found.withColumn("best", F.reduce("runs", F.lit(None).cast(run_type), better))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source departs from that of the other sources of its language."""
+    return source_divergence.source_divergences(read_table(spark, folder, "documents"))
+
+
+def pack_few_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document in as few training sequences of at most 4,096 ids as possible."""
+    return pattern_packing.pack_by_patterns(read_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json"))

@@ -1,9 +1,10 @@
-"""Token ids of whole texts from a byte-level BPE ``tokenizers`` file, memoised per word.
+"""Token ids of whole texts from a BPE ``tokenizers`` file, memoised per word.
 
 A byte-level tokenizer never merges across a single space or line break between
 two words, so a text's ids are its words' ids end to end. Each distinct word
 is encoded by the library once per task; texts with other white space are
-encoded whole.
+encoded whole. A tokenizer that drops white space is simpler still: there every
+word stands alone.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import string
 from array import array
 
 MAX_WORDS, MAX_WORD_CHARS = 500_000, 200
+MAX_LONE_WORDS = 300_000
 #: Letters below this code point are letters in every version of Unicode.
 SETTLED = "ɐ"
 #: ASCII marks; those after a word's letters are one unit of the split.
@@ -78,11 +80,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _plain_tokenizer(tokenizer_json)
         self.first = _Words(tokenizer)
         self.spaced = _Words(tokenizer, " ", self.first)
         self.newline = self.first.whole("\n")
@@ -108,6 +106,53 @@ class TextEncoder:
         return known[1]
 
 
+class _LoneWords(dict):
+    """Ids (little-endian unsigned 32-bit) of words under a tokenizer that ignores case and white space."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.letters = tokenizer, byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        lowered = word.lower()
+        stem = lowered.rstrip(MARKS)
+        marks = lowered[len(stem) :]
+        if stem and not (stem.isalpha() and max(stem) < SETTLED):
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif stem and (marks or word != stem):
+            return self[stem] + (self[marks] if marks else b"")
+        else:  # letters alone or marks alone are one unit of the split: straight to the merges
+            unit = lowered if lowered.isascii() else lowered.encode().decode("latin-1").translate(self.letters)
+            found = [t.id for t in self.tokenizer.model.tokenize(unit)]
+        ids = array("I", found).tobytes()
+        if len(word) <= MAX_WORD_CHARS:
+            if len(self) >= MAX_LONE_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+class LoneWordEncoder:
+    """``encode(text)`` as ``TextEncoder`` has it, for tokenizers that ignore case and white space."""
+
+    def __init__(self, tokenizer_json: str):
+        self.words = _LoneWords(_plain_tokenizer(tokenizer_json))
+
+    def encode(self, text: str | None) -> bytes:
+        words = (text or "").replace("\n", " ").split(" ")
+        return b"".join(map(self.words.__getitem__, filter(None, words)))
+
+
+def _plain_tokenizer(tokenizer_json: str):
+    """The library's tokenizer, set to return every id of a text and no more."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def read_tokenizer(path: str) -> str:
     """The text of a ``tokenizers`` JSON file, to be shipped to tasks."""
     with open(path, encoding="utf-8") as f:
