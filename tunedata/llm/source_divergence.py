@@ -29,7 +29,7 @@ TERM_BYTES = bytes(
     b if b >= 128 else ord(chr(b).lower()) if chr(b) in string.ascii_letters else 32 for b in range(256)
 )
 #: A task writes its stripes out when they hold so many counts.
-COUNTS_HELD = 400_000
+COUNTS_HELD = 700_000
 #: Pairs of sources handled at once when merged stripes are summed.
 PAIRS_AT_ONCE = 500_000
 GROUP = ["lang", "source"]
@@ -37,20 +37,24 @@ GROUP = ["lang", "source"]
 
 def _stripes(documents: DataFrame) -> DataFrame:
     """Stripes of every task: ``lang``, ``term`` and ``counts`` by source; null stands for documents."""
-    entry = pa.struct([("source", pa.string()), ("n", pa.int64())])
-
     def written(held: dict[str, dict[str | None, Counter]]) -> Iterator[pa.RecordBatch]:
         for lang, by_source in held.items():
-            stripes = defaultdict(list)
-            for source, counts in by_source.items():
-                for term, n in counts.items():
-                    stripes[term].append({"source": source, "n": n})
-            terms = list(stripes)
-            for at in range(0, len(terms), 10_000):
-                own = terms[at : at + 10_000]
+            number = {term: k for k, term in enumerate(by_source[None])}
+            terms, names = pa.array(list(number), pa.binary()).cast(pa.string()), pa.array(list(by_source), pa.string())
+            owners = [np.fromiter(map(number.__getitem__, c), np.int64, len(c)) for c in by_source.values()]
+            owner = np.concatenate(owners)
+            order = np.argsort(owner, kind="stable")
+            source = np.repeat(np.arange(len(owners)), [len(o) for o in owners])[order]
+            n = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in by_source.values()])[order]
+            edges = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(number)))]
+            for at in range(0, len(number), 10_000):
+                own = edges[at : at + 10_001]
+                entries = pa.StructArray.from_arrays(
+                    [names.take(pa.array(source[own[0] : own[-1]])), pa.array(n[own[0] : own[-1]])], ["source", "n"]
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(own)), pa.array(own, pa.binary()).cast(pa.string()),
-                     pa.array([stripes[t] for t in own], pa.list_(entry))],
+                    [pa.array([lang] * (len(own) - 1)), terms.slice(at, len(own) - 1),
+                     pa.ListArray.from_arrays(pa.array(own - own[0], pa.int32()), entries)],
                     ["lang", "term", "counts"],
                 )
 
