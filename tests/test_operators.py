@@ -19,7 +19,7 @@ from tunedata.operators.chat import HttpChatTransport, batch_chat
 from tunedata.operators.encoding import ByteTokenizer, JsonTokenizer, causal_examples, tokenize
 from tunedata.sources.dataset import load_folder, write_dataset
 from tunedata.plans.replies import final_attempt_per_prompt
-from tunedata.sources.instructions import MalformedInstructionFile, read_instructions
+from tunedata.sources.instructions import MalformedInstructionFile, parse_files, read_instructions
 from tunedata.sources.tables import KeyedTable
 
 # Test transports below run in Python workers; ship this module by value.
@@ -338,6 +338,21 @@ def test_read_instructions_names_every_malformed_file(spark, tmp_out, layout, te
         read_instructions(spark, tmp_out, {"bad.json": layout, "good.jsonl": "lines"})
 
 
+@pytest.mark.parametrize("fault", ['{"instruction":"q"","output":"a"}', '{"instruction":{"output":"a"}'])
+def test_a_file_with_a_stray_quote_or_missing_brace_is_never_put_together(spark, tmp_out, fault):
+    # Made-up files: one character too many or too few, early in a long file.
+    files = {"bad.jsonl": [RECORD, fault, *[RECORD] * 20_000], "good.jsonl": [RECORD] * 10}
+    os.makedirs(f"{tmp_out}/in")
+    for name, lines in files.items():
+        with open(f"{tmp_out}/in/{name}", "w") as f:
+            f.write("\n".join(lines))
+    records, found = parse_files(spark, f"{tmp_out}/in", [f"{tmp_out}/in"], f"{tmp_out}/out", max_record_bytes=100_000)
+    assert {r.source_file: r.layout for r in found.collect()} == {"bad.jsonl": None, "good.jsonl": "lines"}
+    assert {r.source_file for r in records.collect()} == {"good.jsonl"}
+    with pytest.raises(MalformedInstructionFile, match=r": bad\.jsonl$"):
+        read_instructions(spark, f"{tmp_out}/in")
+
+
 def test_load_folder_finds_every_layout(spark, tmp_out):
     # Made-up records with braces, quotes and line breaks inside strings.
     draw = random.Random(1)
@@ -347,7 +362,7 @@ def test_load_folder_finds_every_layout(spark, tmp_out):
 
     records = [{"instruction": text(), "output": text()} for _ in range(400)]
     plain = {"ensure_ascii": False}
-    nested = [{**r, "extra": {"more": {}}} for r in records[:5]]
+    nested = [{**r, "extra": {"more": {}, "list": [{text(): k}, {}]}} for k, r in enumerate(records)]
     files = {
         "a+b c.json": ("array", records, json.dumps(records, **plain)),
         "deep/er/indented": ("array", records[:50], "\n" + json.dumps(records[:50], indent=2, **plain) + "\n"),

@@ -1,10 +1,11 @@
 """Instruction records: the declared schema and the JSON file reader.
 
-Files hold JSON objects, either one to a line (JSON Lines) or in one array. Both layouts are read the same way and split across tasks, however large a file
-is: the text is cut after every closing brace, and a cut ends a record unless it
-lies inside a string, which the number of quotes before it tells. Small sums per
-file split carry that count, and the record numbers, from one split to the next.
-Only a file with objects inside its records is parsed whole, by one task.
+Files hold JSON objects, either one to a line (JSON Lines) or in one array. Both
+layouts are read the same way and split across tasks, however large a file is: the
+text is cut after every closing brace, and a cut ends a record if it lies in no
+string and closes the outermost brace. Three running counts tell: the quotes, the
+open braces and the records so far. They are kept beside the text, which they never
+move, and small sums per file split carry them from one split to the next.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tunedata.sources.tables import workspace, write_table
 RECORD_FIELDS = ["instruction", "input", "output", "system"]
 RECORD_SCHEMA = StructType([StructField(c, StringType(), True) for c in RECORD_FIELDS])
 SPLIT = ["_path", "_block"]
+PLACE = [*SPLIT, "_seq"]
 
 
 class MalformedInstructionFile(ValueError):
@@ -52,100 +54,101 @@ def _without_space(text: Column) -> Column:
     return F.translate(text, " \t\r\n", "")
 
 
+def _count(text: Column, character: str) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit(character), F.lit("")))).cast("long")
+
+
 def _pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The text between closing braces, with running counts within each file split.
+    """The text between closing braces, each piece with its place and what it holds.
 
-    ``quotes`` counts the quotes up to the end of the piece, ``even`` the pieces so
-    far that end after an even number of them, ``place`` all pieces so far.
+    Whether a piece starts inside a string is not known yet, so ``outer`` tells what holds if
+    it doesn't and ``inner`` what holds if it does: ``opened`` braces outside strings, and
+    whether a string is ``broken`` by a line break, which JSON forbids.
     """
     unescaped = F.regexp_replace("value", r"(?s)\\.", "")
-    own = F.length(unescaped) - F.length(F.replace(unescaped, F.lit('"'), F.lit("")))
-    so_far = Window.partitionBy(*SPLIT).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        spark.read.text(paths, lineSep="}", recursiveFileLookup=True)
-        .select(
-            "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_seq"),
-            own.alias("own_quotes"),
-        )
-        .withColumns({"quotes": F.sum("own_quotes").over(so_far), "place": F.row_number().over(so_far).cast("long")})
-        .withColumn("even", F.sum((F.col("quotes") % 2 == 0).cast("long")).over(so_far))
+    lines = _count(unescaped, "\n")
+
+    def read(text: Column) -> Column:
+        outside = F.regexp_replace(text, '"[^"]*("|$)', "")
+        return F.struct(_count(outside, "{").alias("opened"), (_count(outside, "\n") < lines).alias("broken"))
+
+    return spark.read.text(paths, lineSep="}", recursiveFileLookup=True).select(
+        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"), F.col("_metadata.file_size").alias("file_size"),
+        (F.octet_length("value") + 1).cast("long").alias("size"), _count(unescaped, '"').alias("quotes"),
+        read(unescaped).alias("outer"), read(F.regexp_replace(unescaped, '^[^"]*("|$)', "")).alias("inner"),
     )
 
 
-def _splits(pieces: DataFrame) -> DataFrame:
-    """One row per file split: what the splits before it in the file add up to."""
-    file = Window.partitionBy("_path")
-    earlier = file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    ends = F.when(F.col("odd_start"), F.col("_place") - F.col("_even")).otherwise(F.col("_even"))
-    return (
-        pieces.groupBy(*SPLIT).agg(
-            F.max("quotes").alias("_quotes"), F.max("even").alias("_even"), F.max("place").alias("_place"),
-            F.sum(F.octet_length("value") + 1).alias("_bytes"),
-        )
-        .withColumn("odd_start", F.coalesce(F.sum("_quotes").over(earlier), F.lit(0)) % 2 == 1)
-        .select(
-            *SPLIT, "odd_start",
-            F.coalesce(F.sum(ends).over(earlier), F.lit(0)).alias("records_before"),
-            F.sum("_bytes").over(file).alias("file_bytes"),
-            F.when(F.col("_block") == F.max("_block").over(file), F.col("_place")).alias("last_place"),
-        )
+def _running(pieces: DataFrame, amount: str, name: str) -> DataFrame:
+    """``pieces`` with ``name``: the sum of ``amount`` from the start of the file to the end of each piece."""
+    so_far = Window.partitionBy(*SPLIT).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = pieces.groupBy(*SPLIT).agg(F.sum(amount).alias("_own")).select(
+        *SPLIT, F.coalesce(F.sum("_own").over(earlier), F.lit(0)).alias("_before")
+    )
+    return pieces.withColumn(name, F.sum(amount).over(so_far)).join(before, SPLIT).withColumn(
+        name, F.col(name) + F.col("_before")
+    ).drop("_before")
+
+
+def _numbered(marks: DataFrame, out_dir: str) -> DataFrame:
+    """The record that each piece belongs to, whether it is all of it, and whether a string in it is broken."""
+    quoted = write_table(_running(marks, "quotes", "quotes_so_far"), f"{out_dir}/quotes")
+    outside = F.col("quotes_so_far") % 2 == 0
+    held = F.when((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0, F.col("outer")).otherwise(F.col("inner"))
+    opened = quoted.select(
+        *PLACE, "size", outside.alias("outside"), held["broken"].alias("broken"),
+        (held["opened"] - outside.cast("long")).alias("opened"),
+    )
+    nested = write_table(_running(opened, "opened", "depth"), f"{out_dir}/depths")
+    ends = F.col("outside") & (F.col("depth") <= 0)
+    starts = F.col("depth") - F.col("opened") <= 0
+    ended = nested.select(*PLACE, "size", "broken", ends.cast("long").alias("ends"), (ends & starts).alias("whole"))
+    return write_table(
+        _running(ended, "ends", "record").withColumn("record", F.col("record") - F.col("ends")), f"{out_dir}/numbers"
     )
 
 
-def _records(placed: DataFrame) -> DataFrame:
+def _records(pieces: DataFrame) -> DataFrame:
     """The text of every record, with its number in the file and what stands before it."""
-    whole = F.col("ends_record") & F.col("starts_record")
-    # Only records with a brace inside a string have several pieces.
-    joined = placed.filter(~whole).groupBy("_path", "record").agg(
+    joined = pieces.filter(~F.col("whole")).groupBy("_path", "record").agg(
         F.array_sort(F.collect_list(F.struct("_block", "_seq", "value"))).alias("parts")
     )
-    return placed.filter(whole).select("_path", "record", "value").unionByName(
+    return pieces.filter("whole").select("_path", "record", "value").unionByName(
         joined.select("_path", "record", F.array_join(F.col("parts.value"), "}").alias("value"))
     ).select(
         "_path", "record", F.substring_index("value", "{", 1).alias("lead"), F.concat("value", F.lit("}")).alias("text")
     ).select("_path", "record", "lead", F.expr("substring(text, length(lead) + 1)").alias("text"))
 
 
-def _parse_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The records of files that hold objects within their records; one task parses each file."""
-    texts = spark.read.text(paths, wholetext=True).select("value", F.col("_metadata.file_path").alias("_path"))
-    is_array = F.startswith(_without_space(F.col("value")), F.lit("["))
-    value, valid = _strict_json("value", f"array<{RECORD_SCHEMA.simpleString()}>")
-    # A malformed array becomes one null record.
-    items = F.when(valid, value).otherwise(F.array(F.lit(None).cast(RECORD_SCHEMA)))
-    arrays = texts.filter(is_array).select("_path", F.posexplode(items).alias("record", "_r")).select(
-        "*", F.col("_r").isNotNull().alias("_in_array"), F.lit(False).alias("_on_line")
-    )
-    lines = F.filter(F.split("value", "\n"), lambda line: _without_space(line) != "")
-    value, valid = _strict_json("text", RECORD_SCHEMA.simpleString())
-    return arrays.unionByName(
-        texts.filter(~is_array).select("_path", F.posexplode(lines).alias("record", "text")).select(
-            "_path", "record", value.alias("_r"), F.lit(False).alias("_in_array"), valid.alias("_on_line")
-        )
-    )
-
-
-def parse_files(spark: SparkSession, root: str, paths: list[str], out_dir: str) -> tuple[DataFrame, DataFrame]:
+def parse_files(spark: SparkSession, root: str, paths: list[str], out_dir: str, *,
+                max_record_bytes: int = 64 * 2**20) -> tuple[DataFrame, DataFrame]:
     """The records and the files under ``paths``, as two tables written to ``out_dir``.
 
     Records have ``source_file``, ``record`` (from 0 in each file) and the record fields.
     Files have ``source_file``, ``file_size``, ``num_examples`` and ``layout``: ``'lines'``,
-    ``'array'``, or null for a file that is valid in neither. Files of zero bytes are left out.
+    ``'array'``, or null for a file that is valid in neither. A file with a stray quote or a
+    missing brace would make one endless record; it is found by the counts alone, its text is
+    never put together, and its layout is null. So is that of a file with a record beyond
+    ``max_record_bytes``.
     """
     pieces = write_table(_pieces(spark, paths), f"{out_dir}/pieces", compression="zstd")
-    splits = write_table(_splits(pieces), f"{out_dir}/splits")
-    odd = F.col("odd_start").cast("int")
-    ends = (F.col("quotes") + odd) % 2 == 0
-    so_far = F.when(F.col("odd_start"), F.col("place") - F.col("even")).otherwise(F.col("even"))
-    # Every piece but the text after a file's last brace was followed by a brace.
-    is_rest = (F.col("place") == F.col("last_place")) & (F.col("file_bytes") == F.col("file_size") + 1)
-    placed = pieces.join(splits, SPLIT).select(
-        *SPLIT, "_seq", "value", ends.alias("ends_record"),
-        ((F.col("quotes") - F.col("own_quotes") + odd) % 2 == 0).alias("starts_record"),
-        (F.col("records_before") + so_far - ends.cast("long")).alias("record"),
-        F.coalesce(is_rest, F.lit(False)).alias("is_rest"),
+    numbers = _numbered(pieces.drop("value", "file_size"), out_dir)
+    ends = write_table(
+        pieces.groupBy("_path").agg(
+            F.max(F.struct("_block", "_seq")).alias("last"), F.sum("size").alias("read"), F.max("file_size").alias("file_size")
+        ), f"{out_dir}/ends",
     )
+    # Every piece but the text after a file's last brace was followed by a brace.
+    is_rest = (F.struct("_block", "_seq") == F.col("last")) & (F.col("read") == F.col("file_size") + 1)
+    numbers = numbers.join(ends, "_path").withColumn("is_rest", is_rest)
+    endless = numbers.filter(~F.col("is_rest")).groupBy("_path", "record").agg(
+        F.sum("size").alias("size"), F.max("broken").alias("broken")
+    ).filter(F.col("broken") | (F.col("size") > max_record_bytes))
+    broken = write_table(endless.select("_path").distinct(), f"{out_dir}/broken")
+    usable = numbers.join(broken, "_path", "left_anti").select(*PLACE, "record", "whole", "is_rest")
+    placed = pieces.select(*PLACE, "value").join(usable, PLACE)
 
     value, valid = _strict_json("text", RECORD_SCHEMA.simpleString())
     mark, first = _without_space(F.col("lead")), F.col("record") == 0
@@ -155,26 +158,25 @@ def parse_files(spark: SparkSession, root: str, paths: list[str], out_dir: str)
         "_path", "record", value.alias("_r"), (valid & in_array).alias("_in_array"), (valid & on_line).alias("_on_line")
     )
     name = _source_file(spark, root)
-    columns = [
-        name.alias("source_file"), F.col("record").cast("long").alias("record"),
-        *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS], "_in_array", "_on_line",
-    ]
-    records = write_table(parsed.select(columns), f"{out_dir}/records")
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if("_in_array").alias("n_array"),
-            F.count_if("_on_line").alias("n_lines"),
-        )
-
+    records = write_table(
+        parsed.select(
+            name.alias("source_file"), F.col("record").cast("long").alias("record"),
+            *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS], "_in_array", "_on_line",
+        ),
+        f"{out_dir}/records",
+    )
+    counts = records.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("_in_array").alias("n_array"), F.count_if("_on_line").alias("n_lines")
+    )
     rests = placed.filter("is_rest").select(name.alias("source_file"), _without_space(F.col("value")).alias("rest"))
-    sizes = splits.groupBy("_path").agg(F.max("file_bytes").alias("read")).select(name.alias("source_file"), "read")
+    sizes = ends.join(broken, "_path", "left_anti").select(name.alias("source_file"), "read")
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("file_size")
     ).select(name.alias("source_file"), "file_size")
-    found = listed.join(count(records), "source_file", "left").join(rests, "source_file", "left").join(
+    found = listed.join(counts, "source_file", "left").join(rests, "source_file", "left").join(
         sizes, "source_file", "left"
-    ).fillna({"n": 0, "n_array": 0, "n_lines": 0, "rest": "", "read": 0})
+    ).fillna({"n": 0, "n_array": 0, "n_lines": 0, "rest": "", "read": -1})
+    # A file without any text, or one that is broken, has nothing read.
     whole = (F.col("read") - F.col("file_size")).isin(0, 1)
     layout = F.when(
         whole & (F.col("n") == F.col("n_array")) & (F.col("rest") == F.when(F.col("n") == 0, "[]").otherwise("]")), "array"
@@ -183,17 +185,6 @@ def parse_files(spark: SparkSession, root: str, paths: list[str], out_dir: str)
         found.select("source_file", "file_size", F.col("n").alias("num_examples"), layout.alias("layout")),
         f"{out_dir}/files",
     )
-    unclear = files.filter("layout IS NULL").select("source_file", "file_size")
-    again = [f"{root}/{r['source_file']}" for r in unclear.collect()]
-    if again:
-        nested = write_table(_parse_whole(spark, again).select(columns), f"{out_dir}/nested_records")
-        layout = F.when(F.col("n") == F.col("n_array"), "array").when(F.col("n") == F.col("n_lines"), "lines")
-        files = files.filter("layout IS NOT NULL").unionByName(
-            unclear.join(count(nested), "source_file", "left").select(
-                "source_file", "file_size", F.col("n").alias("num_examples"), layout.alias("layout")
-            )
-        )
-        records = records.join(unclear.select("source_file"), "source_file", "left_anti").unionByName(nested)
     return records.select("source_file", "record", *RECORD_FIELDS), files
 
 
