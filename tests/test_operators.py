@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 import random
@@ -280,8 +281,8 @@ def test_batch_chat_journal_skips_recorded_sends_on_rerun(spark, tmp_out):
 
     journal = f"{tmp_out}/journal"
     with pytest.raises(Exception):
-        batch_chat(req, "request", "prompt_id", factory, partitions=3, journal=journal, journal_every=1).collect()
-    rows = batch_chat(req, "request", "prompt_id", factory, partitions=3, journal=journal, journal_every=1).collect()
+        batch_chat(req, "request", "prompt_id", factory, partitions=3, journal=journal, journal_seconds=0).collect()
+    rows = batch_chat(req, "request", "prompt_id", factory, partitions=3, journal=journal, journal_seconds=0).collect()
     assert sorted(r.prompt_id for r in rows) == keys
     assert all(r.status_code == 200 and r.body == f"ok {r.prompt_id}" for r in rows if r.prompt_id != 40)
     with open(os.path.join(calls, "calls.txt")) as f:
@@ -306,6 +307,8 @@ def test_batch_chat_rerun_with_other_partitions_sends_nothing_again(spark, tmp_o
         assert sorted(r.prompt_id for r in rows) == keys
     with open(os.path.join(calls, "calls.txt")) as f:
         assert sorted(map(int, f.read().split())) == keys
+    # Fast answers share one file per task of the first run; the second run recorded nothing.
+    assert 1 <= len(glob.glob(f"{tmp_out}/journal/run=*/task=*/*.parquet")) <= 3
 
 
 @pytest.mark.parametrize("ending", ["\n", "\nrest"])
