@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -264,6 +265,41 @@ def test_unusual_spellings_are_redacted_in_tables_of_any_size(spark):
         assert {r.want: r.text for r in got.collect() if r.text != r.want} == {}
 
 
+def test_most_respelled_spans_are_found_again(spark):
+    # Addresses and numbers are made up for the test; the table also holds the same data in strict spelling.
+    draw = random.Random(7)
+
+    def number(k):
+        return "".join(draw.choice("23456789") for _ in range(k))
+
+    rows = []
+    for k in range(400):
+        phone, host, name = f"({number(3)}) {number(3)}-{number(4)}", draw.choice(["mail.org", "post.example.com", "x.de"]), f"n{k}"
+        word = draw.choice(["so", "and", "she said", "reach us:"])
+        rows.append((k, f"{word} {name}@{host} or +1 {phone} it is", None))
+        rows.append((1000 + k, f"{word} {name} [at] {host.replace('.', ' [dot] ')} or {phone} it is", 2))
+        rows.append((2000 + k, f"{word} 20{number(2)}-0{number(1)}-1{number(1)} {number(3)} or order {number(10)} it is", 0))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, want int")).collect()
+    taken = {r.doc_id: len(r.spans) for r in found}
+    assert sum(taken[1000 + k] for k in range(400)) >= 0.9 * 800
+    assert sum(taken[2000 + k] for k in range(400)) <= 0.02 * 800
+    assert all(taken[k] == 2 for k in range(400))
+
+
+def test_long_texts_full_of_numbers_take_no_longer(spark):
+    draw = random.Random(8)
+    texts = {
+        1: " ".join(str(draw.randint(0, 9999)) for _ in range(200_000)), 2: "; ".join(["+1 (234) 555-1234"] * 20_000),
+        3: "a@b.co " * 20_000, 4: "x" * 1_000_000,
+    }
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    started = time.monotonic()
+    found = {r.doc_id: r for r in personal_data.find_personal_data(frame).collect()}
+    assert time.monotonic() - started < 60
+    assert [len(found[k].certain) for k in (2, 3, 4)] == [20_000, 20_000, 0]
+    assert all(texts[2][s.start : s.end] == "+1 (234) 555-1234" for s in found[2].certain)
+
+
 def test_quality_classifier_on_held_out_documents(spark, data_root, docs, empty):
     folder = data_root / "sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")

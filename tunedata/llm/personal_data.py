@@ -1,12 +1,14 @@
 """Finding and redacting personal data: email addresses, IP addresses, card and phone numbers.
 
 Strict patterns and checks give the certain spans. Wider patterns propose further
-ones, which may overlap. Evidence such as a number plan, a host ending or an announcing
-word speaks for or against most proposals and settles them, whatever else the table
-holds. Boosted trees judge the unclear rest by format and surroundings, having learnt
-from the settled ones and from typical formats. They take a proposal only above a
-threshold at which, among proposals they never saw and no strict pattern covers, nearly
-all had evidence for them. Everything runs as SQL expressions.
+ones, which may overlap. Boosted trees score every proposal by its format and
+surroundings. They learn from the certain spans, respelled the way people disguise or
+shorten such data, and from look-alikes that fail a check of their kind. A proposal is
+taken if it scores above a threshold at which, among examples the trees never saw,
+nearly all were respelled spans. Everything runs as SQL expressions.
+
+Long texts are cut into parts where no pattern can match across, so the work grows
+with the length of a text however many numbers it holds.
 """
 
 from __future__ import annotations
@@ -44,20 +46,20 @@ _PLAN = (
     r")(?![0-9A-Za-z]|[.-][0-9])"
 )
 
-#: Possessive repeats: what follows can never need a character back.
+#: Possessive repeats: what follows can never need a character back. Numbers too short for their kind never match.
 STRICT = {
     "email": rf"{_from_run(_LOCAL)}{_LOCAL}++@{_HOST}++(?:\.{_HOST}++)++",
     "ip": rf"{_from_run('[0-9]')}[0-9]++(?:\.[0-9]++){{3}}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 WIDE = {
     "email": rf"{_from_run(_LOCAL)}{_LOCAL}++(?:@|\x20?[(\[]at[)\]]\x20?)"
              rf"{_HOST}++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?){_HOST}++)++",
     "ip": rf"{_from_run('[0-9]')}[0-9]++(?:[._-][0-9]++){{3}}",
-    "card": r"[0-9](?:[\x20._-]?[0-9])++",
+    "card": r"[0-9](?:[\x20._-]?[0-9]){11,}+",
     # A number just before a phone number is not part of it.
-    "phone": rf"{_PLAN}|[+(]?[0-9](?:(?![\x20.-]{{1,2}}{_PLAN})[\x20().-]{{0,3}}[0-9])++",
+    "phone": rf"{_PLAN}|[+(]?[0-9](?:(?![\x20.-]{{1,2}}{_PLAN})[\x20().-]{{0,3}}[0-9]){{8,}}+",
 }
 #: Digits that a wide match needs to be worth judging.
 WIDE_DIGITS = {"email": (0, 10**6), "ip": (4, 12), "card": (12, 19), "phone": (9, 15)}
@@ -69,10 +71,15 @@ CUES = {
         "card": "card|visa|mastercard|amex|credit", "phone": "phone|telephone|tel|call|fax|mobile|cell|contact",
     }.items()
 }
-FEATURES = ["kind", "digits", "marks", "cue", "left", "right"]
-FOUND = ("array<struct<start:int,kind:int,end:int,digits:int,marks:int,cue:int,left:int,right:int,"
-         "evidence:int,text:string>>")
-FOR, AGAINST, UNCLEAR = 1, 0, -1
+FEATURES = ["kind", "cue", "left", "right", "form"]
+FOUND = "array<struct<start:int,kind:int,end:int,digits:int,cue:int,left:int,right:int,form:int,text:string>>"
+
+#: A text is cut after so many characters or up to twice as many, best before words without numbers around.
+PART = 1000
+PARTS = (
+    rf"(?s).{{{PART}}}(?:.{{0,{PART}}}?(?<=\s)(?=[A-Za-z][^0-9@(\[]{{30}})"
+    r"|.*?(?:(?<=[^)\]]\s)(?=[+A-Za-z])|(?<=[^A-Za-z0-9._%+@()\[\]\x20-]))|.*)|(?s).+"
+)
 
 #: Endings of host names besides the two-letter ones of countries.
 HOST_ENDING = r"(?i)[^a-z0-9-]([a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|dev|app|cloud|online|example)$"
@@ -81,23 +88,29 @@ OTHER_NUMBER = (r"^([0-9]{4}[\x20.-][0-9]{1,2}[\x20.-][0-9]{1,2}|[0-9]{1,2}[.-][
                 r"|^[0-9]{1,3}([._-][0-9]{1,3}){3}$")
 THOUSANDS = r"^[0-9]{1,3}([\x20.][0-9]{3})+$"
 
-#: Share of proposals with evidence for them that a threshold must reach.
+#: Share of respelled spans among all examples that a threshold must reach.
 PRECISION = 0.98
-#: Typical formats as (features, count, positives). They count like proposals of the table, so small tables
+#: Typical formats as (features, count, positives). They count like examples of the table, so small tables
 #: are judged too and large ones by what they hold.
 TYPICAL = [
-    ((KINDS.index(kind), digits, marks, cue, left, right), 50, 50 * (good and left < 2 and right < 2))
-    for kind, digits, marks, cue, good in [
-        ("email", 0, 3, 0, True), ("email", 0, 8, 0, True), ("email", 0, 8, 1, True), ("email", 4, 8, 0, True),
-        ("ip", 8, 3, 0, False), ("ip", 8, 3, 1, True), ("ip", 11, 3, 0, False), ("ip", 11, 3, 1, True),
-        ("card", 13, 0, 0, False), ("card", 13, 3, 1, True), ("card", 16, 0, 0, False), ("card", 16, 3, 1, True),
-        ("phone", 10, 0, 0, False), ("phone", 10, 2, 0, True), ("phone", 10, 4, 0, True), ("phone", 10, 4, 1, True),
-        ("phone", 13, 0, 0, False), ("phone", 13, 4, 0, True),
+    ((KINDS.index(kind), cue, left, right, form), 50, 50 * (good and left < 2 and right < 2))
+    for kind, cue, form, good in [
+        ("email", 0, 0, False), ("email", 0, 2, True), ("email", 1, 2, True),
+        ("ip", 0, 0, False), ("ip", 1, 0, False), ("ip", 0, 1, False), ("ip", 1, 1, True),
+        ("card", 0, 0, False), ("card", 1, 0, False), ("card", 0, 1, False), ("card", 1, 1, True),
+        ("card", 0, 2, True), ("card", 1, 2, True),
+        ("phone", 0, 0, False), ("phone", 1, 0, False), ("phone", 0, 1, False), ("phone", 1, 1, True),
+        ("phone", 1, 2, True), ("phone", 0, 3, True), ("phone", 1, 3, True),
     ]
-    for left, right in [(0, 0), (0, 1), (2, 0), (0, 2), (2, 2)]
+    for left, right in [(0, 0), (0, 1), (1, 0), (2, 0), (0, 2), (2, 2)]
 ]
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -134,76 +147,102 @@ def _side(character: Column) -> Column:
     )
 
 
-def _evidence(kind: str, text: Column, cue: Column, inside: Column) -> Column:
-    """Whether a proposal of ``kind`` has evidence ``FOR`` or ``AGAINST`` it, or is ``UNCLEAR``.
-
-    ``cue`` tells whether a word announces it, ``inside`` whether it is part of a longer word.
-    """
+def _form(kind: str, text: Column) -> Column:
+    """How far ``text`` has the form of its kind, from 0 (it fails a check) up."""
     if kind == "email":
-        return F.when(text.rlike(HOST_ENDING), FOR).when(text.rlike("[^A-Za-z-][0-9]+$"), AGAINST).otherwise(UNCLEAR)
+        return F.when(text.rlike(HOST_ENDING), 2).when(text.rlike("[^A-Za-z-][0-9]+$"), 0).otherwise(1)
     if kind == "ip":
-        numbers = F.regexp_replace(text, "[_-]", ".")
-        wrong = inside | text.rlike("(^|[._-])0[0-9]") | ~_valid("ip", numbers)
-        return F.when(wrong, AGAINST).when(cue, FOR).otherwise(UNCLEAR)
+        wrong = text.rlike("(^|[._-])0[0-9]") | ~_valid("ip", F.regexp_replace(text, "[_-]", "."))
+        return F.when(wrong, 0).otherwise(1)
     if kind == "card":
-        short = F.length(_digits(text)) < 14
-        wrong = inside | F.when(short, ~cue).otherwise(~_valid("card", text))
-        return F.when(wrong, AGAINST).when(~short & text.rlike("^[2-6]"), FOR).otherwise(UNCLEAR)
+        long = F.length(_digits(text)) >= 14
+        return F.when(long & ~_valid("card", text), 0).when(long & text.rlike("^[2-6]"), 2).otherwise(1)
     return (
-        F.when(inside | text.rlike(OTHER_NUMBER), AGAINST).when(cue | text.rlike(f"^(?:{_PLAN})$"), FOR)
-        .when(text.rlike("^[0-9]+$") | text.rlike(THOUSANDS), AGAINST).otherwise(UNCLEAR)
+        F.when(text.rlike(OTHER_NUMBER), 0).when(text.rlike(f"^(?:{_PLAN})$"), 3)
+        .when(text.rlike("^[0-9]+$") | text.rlike(THOUSANDS), 1).otherwise(2)
     )
 
 
-def _matches(text: Column, kind: str, pattern: str, possible: Column, certain: bool) -> Column:
-    """All matches of ``pattern`` with their places and features, from the text between them."""
-    found = F.when(possible, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    between = F.when(F.size(found) > 0, F.split(text, pattern, -1))
-    count = F.size(found)
-    parts = F.arrays_zip(
-        found.alias("match"), F.slice(between, 1, count).alias("before"), F.slice(between, 2, count).alias("after")
+def _respelled(kind: str, text: Column) -> Column:
+    """A certain span the way people write it when they don't follow the strict pattern."""
+    if kind == "email":
+        return F.replace(F.replace(text, F.lit("@"), F.lit(" [at] ")), F.lit("."), F.lit(" [dot] "))
+    if kind == "phone":  # without the country code
+        return F.regexp_replace(F.regexp_replace(text, r"^\+1[\x20.-]?", ""), r"^\+[0-9]{2}[\x20.-]?", "0")
+    return F.translate(text, ". -", "-..")
+
+
+def _is_lookalike(span: Column) -> Column:
+    """Whether a proposal fails a check: of its form, of its edges, or of being announced where that is needed."""
+    kind = span["kind"]
+    bare = (
+        (kind == KINDS.index("ip")) | ((kind == KINDS.index("card")) & (span["digits"] < 14))
+        | ((kind == KINDS.index("phone")) & (span["form"] == 1))
     )
+    return (span["form"] == 0) | (span["left"] == 2) | (span["right"] == 2) | (bare & (span["cue"] == 0))
+
+
+def _matches(text: Column, kind: str, pattern: str, certain: bool) -> Column:
+    """All matches of ``pattern`` with their places and features, from the text between them.
 
+    The features of a certain match are those it has once respelled.
+    """
     def place(done: Column, part: Column) -> Column:
         match, before = part["match"], part["before"]
         start = done["at"] + F.length(before)
         end = start + F.length(match)
-        digits = F.length(_digits(match))
-        cue = F.right(before, F.lit(24)).rlike(CUES[kind])
-        left, right = _side(F.right(before, F.lit(1))), _side(F.left(part["after"], F.lit(1)))
-        evidence = F.lit(FOR) if certain else _evidence(kind, match, cue, (left == 2) | (right == 2))
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
-            F.least(digits, F.lit(20)).alias("digits"),
-            F.least(F.length(F.regexp_replace(match, "[A-Za-z0-9]", "")), F.lit(8)).alias("marks"),
-            cue.cast("int").alias("cue"), left.alias("left"), right.alias("right"),
-            evidence.alias("evidence"), match.alias("text"),
-        )
+
+        def features(spelled: Column) -> Column:
+            return F.struct(
+                start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
+                F.least(F.length(_digits(spelled)), F.lit(20)).alias("digits"),
+                F.right(before, F.lit(24)).rlike(CUES[kind]).cast("int").alias("cue"),
+                _side(F.right(before, F.lit(1))).alias("left"), _side(F.left(part["after"], F.lit(1))).alias("right"),
+                _form(kind, spelled).alias("form"), match.alias("text"),
+            )
+
+        span = _let(_respelled(kind, match), features) if certain else features(match)
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     none = F.array().cast(FOUND)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(count > 0, F.aggregate(parts, start, place, lambda done: done["spans"])).otherwise(none)
+
+    def placed(found: Column) -> Column:
+        count = F.size(found)
+        parts = _let(F.split(text, pattern, -1), lambda between: F.arrays_zip(
+            found.alias("match"), F.slice(between, 1, count).alias("before"), F.slice(between, 2, count).alias("after")
+        ))
+        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        return F.when(count > 0, F.aggregate(parts, start, place, lambda done: done["spans"])).otherwise(none)
+
+    possible = text.rlike(r"@|[(\[]at[)\]]") if kind == "email" else text.rlike("[0-9]")
+    return F.when(possible, _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(none)
 
 
 def certain_spans(text: Column) -> Column:
     """Spans that match a strict pattern and pass its check."""
     def found(kind: str) -> Column:
-        matches = _matches(text, kind, STRICT[kind], _possible(text, kind), certain=True)
-        return F.filter(matches, lambda s: _valid(kind, s["text"]))
+        return F.filter(_matches(text, kind, STRICT[kind], certain=True), lambda s: _valid(kind, s["text"]))
     return F.concat(*map(found, KINDS))
 
 
 def proposed_spans(text: Column) -> Column:
     """Spans that match a wide pattern."""
     def found(kind: str) -> Column:
-        matches = _matches(text, kind, WIDE[kind], _possible(text, kind), certain=False)
+        matches = _matches(text, kind, WIDE[kind], certain=False)
         return F.filter(matches, lambda s: s["digits"].between(*WIDE_DIGITS[kind]))
     return F.concat(*map(found, KINDS))
 
 
-def _possible(text: Column, kind: str) -> Column:
-    return text.rlike(r"@|[(\[]at[)\]]") if kind == "email" else text.rlike("[0-9]")
+def parts_of(text: Column) -> Column:
+    """The parts of a text with their ``certain`` spans and the ``proposed`` ones that none of those covers."""
+    def found(part: Column) -> Column:
+        return _let(certain_spans(part), lambda certain: F.struct(
+            part.alias("text"), F.array_sort(certain).alias("certain"),
+            F.filter(proposed_spans(part), lambda s: ~_overlaps(s, certain)).alias("proposed"),
+        ))
+
+    parts = F.when(F.length(text) > 2 * PART, F.regexp_extract_all(text, F.lit(PARTS), F.lit(0)))
+    return F.transform(F.coalesce(parts, F.array(text)), found)
 
 
 def _overlaps(span: Column, others: Column) -> Column:
@@ -212,62 +251,58 @@ def _overlaps(span: Column, others: Column) -> Column:
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Trees for the log-odds of an unclear proposal, and the least score to take one, by kind."""
+    """For each kind, trees for the log-odds of a proposal and the least score to take one."""
 
-    trees: list[Leaf | Split]
-    thresholds: dict[int, float]
+    kinds: dict[int, tuple[list[Leaf | Split], float]]
 
     def takes(self, span: Column) -> Column:
-        settled = span["evidence"] == FOR
-        if not self.thresholds:
-            return settled
-        features = [span[f] for f in FEATURES]
-        score = reduce(add, (t.column(features) for t in self.trees))
-        least = F.lit(None).cast("double")
-        for kind, threshold in self.thresholds.items():
-            least = F.when(span["kind"] == kind, threshold).otherwise(least)
-        return settled | ((span["evidence"] == UNCLEAR) & F.coalesce(score >= least, F.lit(False)))
+        features, taken = [span[f] for f in FEATURES[1:]], F.lit(False)
+        for kind, (trees, threshold) in self.kinds.items():
+            taken = F.when(span["kind"] == kind, reduce(add, (t.column(features) for t in trees)) >= threshold).otherwise(taken)
+        return taken
 
 
 def fit_spans(found: DataFrame) -> SpanModel:
-    """Learn from the proposals of all rows of ``found`` (``certain``, ``proposed``, ``fold``).
+    """Learn from all rows of ``found`` (``parts``, ``fold``).
 
-    Proposals with evidence train the trees, except in rows with ``fold`` 0: those that no
-    certain span covers set the thresholds. Only counts per feature combination reach the
-    driver, and the features have few values.
+    Certain spans, respelled, are the positive examples and look-alikes the negative ones.
+    Those of rows with ``fold`` 0 set the thresholds, the others train the trees. Only
+    counts per feature combination reach the driver, and the features have few values.
     """
-    judged = F.transform("proposed", lambda s: F.struct(
-        *(s[f].alias(f) for f in [*FEATURES, "evidence"]), _overlaps(s, F.col("certain")).alias("covered")
-    ))
-    learning, good = F.col("fold") != 0, F.col("evidence") == FOR
-    held_out = ~learning & ~F.col("covered")
+    def examples(part: Column) -> Column:
+        def labelled(spans: Column, good: bool) -> Column:
+            return F.transform(spans, lambda s: F.struct(*(s[f].alias(f) for f in FEATURES), F.lit(good).alias("good")))
+        # A number plan or host of its own keeps a respelled span apart from look-alikes; others would blur the two.
+        clear = F.filter(part["certain"], lambda s: ~_is_lookalike(s))
+        return F.concat(labelled(clear, True), labelled(F.filter(part["proposed"], _is_lookalike), False))
+
+    learning = F.col("fold") != 0
     rows = (
-        found.select("fold", F.explode(judged).alias("s")).select("fold", "s.*").filter(F.col("evidence") != UNCLEAR)
+        found.select("fold", F.explode(F.flatten(F.transform("parts", examples))).alias("s")).select("fold", "s.*")
         .groupBy(*FEATURES).agg(
-            F.count_if(learning), F.count_if(learning & good), F.count_if(held_out), F.count_if(held_out & good),
+            F.count_if(learning), F.count_if(learning & F.col("good")), F.count_if(~learning), F.count_if(~learning & F.col("good")),
         ).orderBy(*FEATURES).collect()
     )
     cells = [(tuple(r[: len(FEATURES)]), *r[len(FEATURES):]) for r in rows]
     cells += [(features, n, positives, n, positives) for features, n, positives in TYPICAL]
-    trees = boost([(features, n, positives) for features, n, positives, _, _ in cells])
-    thresholds = {}
+    kinds = {}
     for kind in range(len(KINDS)):
-        held = sorted(
-            ((sum(t.score(f) for t in trees), n, p) for f, _, _, n, p in cells if f[0] == kind and n), reverse=True
-        )
+        own = [(features[1:], *counts) for features, *counts in cells if features[0] == kind]
+        trees = boost([(features, n, positives) for features, n, positives, _, _ in own])
+        held = sorted(((sum(t.score(f) for t in trees), n, p) for f, _, _, n, p in own if n), reverse=True)
         total = positives = 0
         for k, (score, n, p) in enumerate(held):
             total, positives = total + n, positives + p
             last = k + 1 == len(held) or held[k + 1][0] < score
             if last and positives >= PRECISION * total:
-                thresholds[kind] = score
-    return SpanModel(trees, thresholds)
+                # Sums of the same leaves may differ in their last digits from engine to engine.
+                kinds[kind] = trees, score - 1e-9
+    return SpanModel(kinds)
 
 
-def _selected(model: SpanModel, certain: Column, proposed: Column) -> Column:
-    """The certain spans and the proposals taken beside them, by start and kind."""
-    more = F.filter(proposed, lambda s: model.takes(s) & ~_overlaps(s, certain))
-    return F.array_sort(F.concat(certain, more))
+def _selected(model: SpanModel, part: Column) -> Column:
+    """The certain spans of a part and the proposals taken beside them, by start and kind."""
+    return F.array_sort(F.concat(part["certain"], F.filter(part["proposed"], model.takes)))
 
 
 def _fold() -> Column:
@@ -282,16 +317,24 @@ def find_personal_data(documents: DataFrame, *, folder: str | None = None) -> Da
     texts have none. Repeated rows and rows without an id each get a result. Other
     columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
+    parts = F.transform(parts_of(F.coalesce("text", F.lit(""))), lambda p: F.struct(
+        F.length(p["text"]).alias("size"), p["certain"].alias("certain"), p["proposed"].alias("proposed")
+    ))
     found = Stage(documents.sparkSession, "personal-data", folder)(
-        documents.select(
-            "doc_id", F.array_sort(certain_spans(text)).alias("certain"), proposed_spans(text).alias("proposed"),
-            _fold().alias("fold"),
-        ),
-        "found",
+        documents.select("doc_id", parts.alias("parts"), _fold().alias("fold")), "found"
     )
+    model = fit_spans(found)
+
+    def in_text(spans_of) -> Column:
+        def moved(part: Column, k: Column) -> Column:
+            before = F.aggregate(F.slice("parts.size", F.lit(1), k), F.lit(0), add)
+            return _let(before, lambda at: F.transform(spans_of(part), lambda s: F.struct(
+                (s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end")
+            )))
+        return F.flatten(F.transform("parts", moved))
+
     return found.select(
-        "doc_id", "certain", _selected(fit_spans(found), F.col("certain"), F.col("proposed")).alias("spans")
+        "doc_id", in_text(lambda p: p["certain"]).alias("certain"), in_text(lambda p: _selected(model, p)).alias("spans")
     )
 
 
@@ -299,27 +342,33 @@ def redact_personal_data(documents: DataFrame, *, folder: str | None = None) ->
     """``documents`` with every span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
     Overlapping spans are replaced together, under the kind of the first. All rows and
-    columns stay, whatever their names; a null text stays null.
+    columns stay, whatever their names; a null text stays null. Each text is searched once.
     """
-    text = F.col("text")
-    learnt = Stage(documents.sparkSession, "personal-data", folder)(
-        documents.filter(text.isNotNull()).select(
-            certain_spans(text).alias("certain"), proposed_spans(text).alias("proposed"), _fold().alias("fold")
+    rest = [F.col(c) for c in documents.columns if c != "text"]
+    found = Stage(documents.sparkSession, "personal-data", folder)(
+        documents.select(
+            F.struct(*rest, F.lit(0)).alias("rest"), F.when(F.col("text").isNotNull(), parts_of(F.col("text"))).alias("parts"),
+            _fold().alias("fold"),
         ),
-        "learnt",
+        "found",
     )
-    spans = _selected(fit_spans(learnt), certain_spans(text), proposed_spans(text))
+    model = fit_spans(found)
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
 
-    def replace(done: Column, span: Column) -> Column:
-        kept = F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), names[span["kind"]])
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], kept).otherwise(done["text"]).alias("text"),
+    def redacted(part: Column) -> Column:
+        text = part["text"]
+
+        def replace(done: Column, span: Column) -> Column:
+            kept = F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), names[span["kind"]])
+            return F.struct(
+                F.greatest(done["at"], span["end"]).alias("at"),
+                F.when(span["start"] >= done["at"], kept).otherwise(done["text"]).alias("text"),
+            )
+
+        return F.aggregate(
+            _selected(model, part), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace,
+            lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
         )
 
-    redacted = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace,
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return documents.withColumn("text", F.when(text.rlike(r"[0-9@]|[(\[]at[)\]]"), redacted).otherwise(text))
+    text = F.array_join(F.transform("parts", redacted), "")
+    return found.select(*(text.alias(c) if c == "text" else F.col(f"rest.`{c}`") for c in documents.columns))
