@@ -147,6 +147,27 @@ def test_quality_rules(docs, empty):
     assert quality_rules.apply_quality_rules(empty).count() == 0
 
 
+def test_quality_limits_follow_the_group(spark):
+    draw, long_words = random.Random(9), " ".join(["wonderful"] * 3 + [f"lengthy{k:03}" for k in range(30)])
+
+    def text(longest):
+        return " ".join("abcdefghijklmnop"[: draw.randint(1, longest)] + chr(97 + k % 26) for k in range(40))
+
+    rows = [(k, text(4 if k % 2 else 16), "en", f"s{k % 2}") for k in range(1000)]
+    rows += [(2000, long_words, "en", "s0"), (2001, long_words, "en", "s1")]
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r.doc_id: r.kept for r in found.collect()}
+    assert kept[2000] and not kept[2001]
+    assert sum(kept[k] for k in range(1000)) >= 990
+
+
+def test_distinct_words_are_counted_to_the_end_of_a_text():
+    start = [f"w{k}" for k in range(200)]
+    plain, junk = (quality_model.statistics(" ".join(start + tail)) for tail in ([f"v{k}" for k in range(150)], ["a1", "b1"] * 75))
+    at = quality_model.STATISTICS.index("distinct")
+    assert junk[at] > plain[at]
+
+
 def test_repeated_words_match_a_plain_count():
     draw = random.Random(4)
     for _ in range(300):

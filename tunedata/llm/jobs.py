@@ -36,11 +36,12 @@ def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every page and read back what each record says and holds."""
+    """Archive every page, rebuild the records, and say what each is and holds."""
     stored = workspace(spark, "archive")
     archive.write_archive(read_table(spark, folder, "pages"), stored)
-    return archive.read_archive(spark, stored, with_payload=False).selectExpr(
-        "page_id", "content_bytes AS payload_bytes", "payload_sha1 AS payload_digest", "record_type", "refers_to"
+    return archive.read_archive(spark, stored).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), "record_type", "refers_to",
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunedata.llm.staging import Stage, number_rows
-from tunedata.llm.token_ids import TextEncoder
+from tunedata.llm.token_ids import TextEncoder, id_lists
 
 SLOTS = "length long, from_rank long, to_rank long, copies long, first_sequence long, first_offset long"
 
@@ -79,7 +79,8 @@ def _cut(documents: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int
         encoder, task, ranks = TextEncoder.shared(tokenizer_json), TaskContext.get().partitionId(), Counter()
         end = end_id.to_bytes(4, "little")
         for batch in batches:
-            rows: list[list] = [[] for _ in range(7 + keep_ids)]
+            rows: list[list] = [[] for _ in range(7)]
+            pieces = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py()) + end
                 for at in range(0, len(ids), 4 * max_tokens):
@@ -87,13 +88,14 @@ def _cut(documents: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int
                     length = len(piece) // 4
                     row = [doc_id, at // 4, length, zlib.crc32(piece), len(ids) // 4, task, ranks[length]]
                     if keep_ids:
-                        row.append(memoryview(piece).cast("I").tolist())
+                        pieces.append(piece)
                     ranks[length] += 1
                     for column, value in zip(rows, row):
                         column.append(value)
-            types = [batch.schema.field("doc_id").type, *[pa.int64()] * 4, pa.int32(), pa.int64(), pa.list_(pa.int32())]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "task_rank", "ids"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, types)], names[: len(rows)])
+            types = [batch.schema.field("doc_id").type, *[pa.int64()] * 4, pa.int32(), pa.int64()]
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "task_rank"]
+            columns = [pa.array(c, t) for c, t in zip(rows, types)]
+            yield pa.RecordBatch.from_arrays(columns + [id_lists(pieces)] * keep_ids, names + ["ids"] * keep_ids)
 
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from tunedata.llm.packing import slots
 from tunedata.llm.staging import Stage, number_rows
-from tunedata.llm.token_ids import LoneWordEncoder
+from tunedata.llm.token_ids import LoneWordEncoder, id_lists
 
 #: For each longest length, how many second lengths are tried with it.
 SECOND_LENGTHS = 8
@@ -148,20 +148,20 @@ def _cut(documents: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int
         encoder, task, ranks = LoneWordEncoder(tokenizer_json), TaskContext.get().partitionId(), Counter()
         end, size = end_id.to_bytes(4, "little"), 4 * max_tokens
         for batch in batches:
-            rows = []
+            rows, pieces = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py()) + end
                 for k in range(0, len(ids), size):
                     piece = ids[k : k + size]
                     length = len(piece) // 4
-                    row = (doc_id, k // size, k // 4, length, zlib.crc32(piece), task, ranks[length])
-                    rows.append((*row, memoryview(piece).cast("I").tolist()) if keep_ids else row)
+                    rows.append((doc_id, k // size, k // 4, length, zlib.crc32(piece), task, ranks[length]))
+                    if keep_ids:
+                        pieces.append(piece)
                     ranks[length] += 1
-            types = [batch.schema.field("doc_id").type, pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64(),
-                     *[pa.list_(pa.int32())] * keep_ids]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "task_rank", *["ids"] * keep_ids]
-            columns = zip(*rows) if rows else [()] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            types = [batch.schema.field("doc_id").type, pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "task_rank"]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(types), types)]
+            yield pa.RecordBatch.from_arrays(columns + [id_lists(pieces)] * keep_ids, names + ["ids"] * keep_ids)
 
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 

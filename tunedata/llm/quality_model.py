@@ -38,6 +38,8 @@ def statistics(text: str | None) -> list[float]:
     repeats = sum(map(bytes.__eq__, words, words[1:]))
     window = min(n, 200)  # distinct words among so many, wherever they stand, don't shrink with length
     parts = [words[k : k + window] for k in range(0, n - window + 1, window)]
+    if n % window:
+        parts.append(words[-window:])
     copies = sum(window - len(set(p)) for p in parts) / len(parts)
     bare = sum(not w.isalnum() for w in words if len(w) == 1)
     return [

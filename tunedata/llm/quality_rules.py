@@ -3,7 +3,7 @@
 Every document gets a few counts. The spread of each count's share is kept in a
 quantile sketch per language and source; sketches merge, so a small source
 borrows the sketch of its whole language. A document is dropped when a share lies
-far outside the middle half of its own group.
+far beyond the middle four fifths of its own group.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SKETCH_K = 4096
 #: Groups with fewer documents use the sketch of their language.
 SMALL_GROUP = 200
-#: What is compared per word, and the least distance from the middle half that counts as far.
+#: A share may lie beyond the middle four fifths of its group by so many times their distance from the median.
+OUTER, WIDTH = 0.1, 10
+#: What is compared per word, and how far from the median it may lie where most of a group is alike.
 #: Repeated words have a fixed limit of their own.
 SHARES = {"word_chars": 4.0, "n_symbols": 0.15, "n_dup_lines": 0.1}
 
@@ -95,11 +97,11 @@ def group_limits(measured: DataFrame) -> DataFrame:
     ).withColumnRenamed("lang", "_lang")
     both = own.join(whole, F.col("lang").eqNullSafe(F.col("_lang")))
     limits = []
-    for c, least in SHARES.items():
+    for c, alike in SHARES.items():
         sketch = F.when(F.col("n") < SMALL_GROUP, F.col(f"{c}_lang")).otherwise(F.col(c))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        far = F.greatest(3 * (q3 - q1), F.lit(least))
-        limits += [(q1 - far).alias(f"{c}_low"), (q3 + far).alias(f"{c}_high")]
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (OUTER, 0.5, 1 - OUTER))
+        below, above = (F.when(d > 0, WIDTH * d).otherwise(alike) for d in (middle - low, high - middle))
+        limits += [(low - below).alias(f"{c}_low"), (high + above).alias(f"{c}_high")]
     return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)
 
 

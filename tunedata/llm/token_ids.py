@@ -12,6 +12,9 @@ from __future__ import annotations
 import string
 from array import array
 
+import numpy as np
+import pyarrow as pa
+
 MAX_WORDS, MAX_WORD_CHARS = 500_000, 200
 MAX_LONE_WORDS = 300_000
 #: Letters below this code point are letters in every version of Unicode.
@@ -153,6 +156,12 @@ def _plain_tokenizer(tokenizer_json: str):
     return tokenizer
 
 
+def id_lists(pieces: list[bytes]) -> pa.ListArray:
+    """Encoded pieces as one column of id lists, without an object for every id."""
+    ends = np.cumsum([0, *map(len, pieces)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(pieces), "<i4")))
+
+
 def read_tokenizer(path: str) -> str:
     """The text of a ``tokenizers`` JSON file, to be shipped to tasks."""
     with open(path, encoding="utf-8") as f:
