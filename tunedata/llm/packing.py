@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tunedata.llm.staging import Stage, number_rows
 from tunedata.llm.token_ids import TextEncoder, id_lists
 
+DOCUMENTS_AT_ONCE = 1000
 SLOTS = "length long, from_rank long, to_rank long, copies long, first_sequence long, first_offset long"
 
 
@@ -78,7 +79,8 @@ def _cut(documents: DataFrame, tokenizer_json: str, end_id: int, max_tokens: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, ranks = TextEncoder.shared(tokenizer_json), TaskContext.get().partitionId(), Counter()
         end = end_id.to_bytes(4, "little")
-        for batch in batches:
+        # Few documents at a time: their ids take several times the room of their texts.
+        for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             rows: list[list] = [[] for _ in range(7)]
             pieces = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
