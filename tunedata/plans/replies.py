@@ -10,7 +10,9 @@ from tunedata.functions.tokens import context_overflow, fits_context
 from tunedata.operators.dedupe import distinct_prompts
 from tunedata.operators.presets import attach_presets, small_side
 from tunedata.operators.replies import final_attempts
+from tunedata.operators.adapters import valid_configs
 from tunedata.operators.sampling import seeded_sample_per_group
+from tunedata.operators.timeline import join_latest, peak_by_hour
 from tunedata.sources.tables import KeyedTable, keep_latest, read_table, workspace
 
 PRESET_PARAMS = [
@@ -166,3 +168,23 @@ def review_sample_by_preset(spark: SparkSession, folder: str, k: int = 20, seed:
     """A seeded sample of ``min(k, n)`` successful replies per preset for human rating."""
     r = _replies(spark, folder).filter((F.col("status_code") == 200) & F.col("preset").isNotNull())
     return seeded_sample_per_group(r.select("reply_id", "preset"), "preset", k, seed, "reply_id")
+
+
+def replies_with_config_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """For every request attempt, the adapter config that the service had loaded when it was sent.
+
+    The service loads each valid config when it is written and uses it until the next one.
+    """
+    configs = valid_configs(read_table(spark, folder, "adapter_configs"))
+    return join_latest(
+        _replies(spark, folder).select("reply_id", "sent_at"), "sent_at", configs, "written_at", "config_id",
+        ["config_id", "run_name", "r", "lora_alpha"],
+    ).drop("sent_at")
+
+
+def peak_load_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The most requests, and the most tokens, that the service held at one moment of each hour."""
+    tokens = "CAST(coalesce(prompt_tokens, 0) + coalesce(completion_tokens, 0) AS BIGINT)"
+    return peak_by_hour(
+        _replies(spark, folder), "sent_at", "replied_at", {"peak_requests": "1L", "peak_tokens": tokens}
+    )
