@@ -89,10 +89,12 @@ def write_archive(pages: DataFrame, folder: str, *, revisit_bytes: int = 1000,
 
 
 def verified_payloads(archive: DataFrame) -> DataFrame:
-    """The ``payloads`` table with the SHA-1 of each payload; fails on bytes that don't match their name."""
+    """The ``payloads`` table with the SHA-1 of each payload; bytes that don't match their name fail the job."""
     intact = (F.sha2("payload", 256) == F.col(KEY[0])) & (F.octet_length("payload") == F.col(KEY[1]))
-    damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col(KEY[0]))).cast("string")
-    return archive.select(*KEY, "payload", F.when(intact, F.sha1("payload")).otherwise(damaged).alias("payload_sha1"))
+    damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col(KEY[0]))).cast("binary")
+    return archive.select(*KEY, F.when(intact, F.col("payload")).otherwise(damaged).alias("payload")).withColumn(
+        "payload_sha1", F.sha1("payload")
+    )
 
 
 def header_value(header: Column, name: str) -> Column:
