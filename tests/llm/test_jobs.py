@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from tests.llm.test_corpus_operators import STRICT, _valid
 from tunedata.llm import archive, jobs, personal_data, sharding
 
@@ -95,3 +96,14 @@ def test_quality_counts(spark, odd, texts):
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
         assert r.base_failed == (len(words) < 10 or 100 * r.n_repeat_words > 20 * len(words))
         assert not (r.kept and r.base_failed)
+
+
+def test_all_pipeline_stages_on_a_small_table(spark, sf0001, data_root):
+    given = set(pq.read_table(data_root / "sf0.001" / "documents.parquet", columns=["doc_id"])["doc_id"].to_pylist())
+    rows = corpus_pipeline.run(spark, sf0001).collect()
+    lengths = defaultdict(int)
+    for r in rows:
+        assert len(r.ids) == r.length and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        lengths[r.sequence_id] += r.length
+    kept = {r.doc_id for r in rows}
+    assert kept < given and len(kept) > len(given) / 2 and max(lengths.values()) <= 1024
