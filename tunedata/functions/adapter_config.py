@@ -88,3 +88,31 @@ def dropped_count(v: Column | str, keys: list[str] = UNSUPPORTED_KEYS) -> Column
 def repaired_json(v: Column | str, keys: list[str] = UNSUPPORTED_KEYS) -> Column:
     """JSON text of the object without ``keys``; nested keys of those names stay."""
     return F.to_json(drop_keys(v, keys))
+
+
+def setting_texts(v: Column | str) -> Column:
+    """The object's top-level entries as ``map<string, string>`` of JSON texts; a JSON null is the text ``null``."""
+    return F.transform_values(top_level(v), lambda _, value: F.to_json(value))
+
+
+def _plain_number(n: Column) -> Column:
+    """A JSON number as its digits and the place of its point, equal for all spellings of a value."""
+    whole = F.regexp_extract(n, r"^-?([0-9]+)", 1)
+    digits = F.concat(whole, F.regexp_extract(n, r"\.([0-9]+)", 1))
+    power = F.coalesce(F.regexp_extract(n, r"[eE]\+?(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    significant = F.regexp_replace(digits, "^0+", "")
+    point = power + F.length(whole) - F.length(digits) + F.length(significant)
+    sign = F.when(F.startswith(n, F.lit("-")), "-").otherwise("")
+    return F.when(significant == "", "0").otherwise(
+        F.concat(sign, F.regexp_replace(significant, "0+$", ""), F.lit("e"), point.cast("string"))
+    )
+
+
+def comparable(json_text: Column | str) -> Column:
+    """Text that is equal for equal values, given JSON text with sorted keys and no spacing.
+
+    Numbers are the only part of such text with several spellings (``8``, ``8.0``, ``1e-4``).
+    """
+    strings, numbers, others = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', r"-?[0-9][0-9.eE+-]*+", r'[^"0-9-]++'
+    parts = F.regexp_extract_all(_col(json_text), F.lit(f"{strings}|{numbers}|{others}"), F.lit(0))
+    return F.array_join(F.transform(parts, lambda p: F.when(p.rlike("^-?[0-9]"), _plain_number(p)).otherwise(p)), "")

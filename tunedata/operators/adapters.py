@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunedata.functions import adapter_config as A
+from tunedata.operators.timeline import with_previous
 
 
 def with_parsed(configs: DataFrame) -> DataFrame:
@@ -47,3 +48,25 @@ def repaired_configs(configs: DataFrame) -> DataFrame:
         .withColumn("dropped", A.dropped_count(v))
         .drop("_v", "reason")
     )
+
+
+def setting_changes(configs: DataFrame) -> DataFrame:
+    """Every top-level setting that differs between a valid config and the one before it in its run."""
+    valid = with_parsed(configs).filter(F.col("reason").isNull())
+    texts = valid.select("config_id", A.setting_texts("_v").alias("settings"))
+    steps = with_previous(valid.select("config_id", "run_name", "written_at"), "run_name", "written_at", "config_id", "previous")
+    pairs = steps.join(texts.withColumnRenamed("settings", "new"), "config_id").join(
+        texts.select(F.col("config_id").alias("previous"), F.col("settings").alias("old")), "previous"
+    )
+    names = F.array_union(F.map_keys("old"), F.map_keys("new"))
+    values = pairs.select("config_id", "run_name", "old", "new", F.explode(names).alias("setting")).select(
+        "config_id", "setting", "run_name",
+        F.try_element_at("old", "setting").alias("old_value"), F.try_element_at("new", "setting").alias("new_value"),
+    )
+    change = (
+        F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed")
+        .when(A.comparable("old_value") != A.comparable("new_value"), "changed")
+    )
+    return values.select("config_id", "setting", "run_name", change.alias("change"), "old_value", "new_value").filter(
+        F.col("change").isNotNull()
+    )

@@ -37,6 +37,19 @@ def join_latest(rows: DataFrame, at: str, events: DataFrame, event_at: str, tie:
     )
 
 
+def with_previous(rows: DataFrame, group: str, at: str, key: str, name: str, unit: str = "day") -> DataFrame:
+    """``rows`` with ``name``: the ``key`` of the row before it in its ``group`` by ``at``, then ``key``; null for the first."""
+    cut = rows.withColumn("_slice", F.date_trunc(unit, at))
+    last = cut.groupBy(group, "_slice").agg(F.max_by(key, F.struct(at, key)).alias("_last"))
+    earlier = last.select(
+        group, "_slice", F.lag("_last").over(Window.partitionBy(group).orderBy("_slice")).alias("_earlier")
+    )
+    inside = Window.partitionBy(group, "_slice").orderBy(at, key)
+    return cut.withColumn("_before", F.lag(key).over(inside)).join(earlier, [group, "_slice"]).select(
+        *rows.columns, F.coalesce("_before", "_earlier").alias(name)
+    )
+
+
 def peak_by_hour(spans: DataFrame, start: str, end: str, amounts: dict[str, str]) -> DataFrame:
     """For every hour in which some span is open, the greatest sum of each of ``amounts`` over open spans.
 

@@ -53,3 +53,8 @@ def repair_adapter_configs(spark: SparkSession, folder: str, out_dir: str | None
     )
     fixed = write_table(AD.repaired_configs(_configs(spark, folder)), f"{out_dir}/repaired")
     return fixed.select("config_id", "fixed_json", "dropped")
+
+
+def config_changes_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Which settings were added, removed or changed from one config of a training run to the next."""
+    return AD.setting_changes(_configs(spark, folder))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunedata.functions.chat import chat_request_json
+from tunedata.functions.chat import chat_request_json, conversation_request_json
 from tunedata.functions.routing import route_by_input
 from tunedata.functions.text import utf8_length
 from tunedata.functions.tokens import fits_context
+from tunedata.operators.conversations import answered_turns, fitting_turns, place_turns
 from tunedata.operators.dedupe import count_deliveries, distinct_prompts
 from tunedata.operators.presets import attach_presets, attach_task_routes, small_side
+from tunedata.operators.similar_texts import unlike_all, without_case_and_space
 from tunedata.sources.tables import read_table, workspace, write_table
 
 LATE_AFTER_MICROS = 3600 * 1_000_000
@@ -163,3 +165,52 @@ def prepare_chat_requests(
         fits_context(utf8_length("text"), "max_new_tokens", context).alias("fits_context"),
     )
     return write_table(out, f"{out_dir}/requests")
+
+
+def build_conversation_requests(
+    spark: SparkSession, folder: str, context: int = 2048, answer: int = 512, out_dir: str | None = None
+) -> DataFrame:
+    """One chat request per prompt with text, carrying its session's latest questions and answers.
+
+    As many turns are kept as fit ``context`` beside the new text and ``answer``, all in UTF-8
+    bytes, which no tokenizer of the served model exceeds. Written to ``out_dir/requests``.
+    """
+    out_dir = out_dir or workspace(spark, "build_conversation_requests")
+    prompts = _prompts(spark, folder, ["session_id", "received_at", "model", "text"]).filter("text IS NOT NULL")
+    replies = read_table(spark, folder, "chat_replies")
+    turns = write_table(answered_turns(prompts, replies), f"{out_dir}/turns")
+    placed = write_table(place_turns(prompts, turns), f"{out_dir}/positions")
+    contents = turns.select("prompt_id", "reply_id", "replied_at").join(
+        prompts.select("prompt_id", "text"), "prompt_id"
+    ).join(replies.select("reply_id", "body"), "reply_id").select(
+        "reply_id", F.struct("replied_at", "reply_id", "text", "body").alias("turn")
+    )
+    history = fitting_turns(placed, prompts, context - answer).join(contents, "reply_id").groupBy("prompt_id").agg(
+        F.array_sort(F.collect_list("turn")).alias("kept")
+    )
+    none = F.array().cast(history.schema["kept"].dataType)
+    requests = prompts.join(history, "prompt_id", "left").withColumn("kept", F.coalesce("kept", none)).select(
+        "prompt_id", F.size("kept").alias("turns"),
+        fits_context(utf8_length("text"), F.lit(answer), context).alias("fits_context"),
+        conversation_request_json("model", "kept", "text").alias("request_json"),
+    )
+    return write_table(requests, f"{out_dir}/requests")
+
+
+def questions_missing_from_corpus(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """What users ask that resembles no training record, with the number of prompts that ask it.
+
+    Case and white space don't count. Two texts resemble each other when they share at least half
+    of the character pairs that either holds.
+    """
+    out_dir = out_dir or workspace(spark, "questions_missing_from_corpus")
+    asked = read_table(spark, folder, "chat_prompts").select("prompt_id", without_case_and_space("text").alias("text"))
+    asked = asked.filter(F.length("text") >= 2).distinct().groupBy("text").agg(
+        F.min("prompt_id").alias("id"), F.count(F.lit(1)).alias("prompts")
+    )
+    asked = write_table(asked, f"{out_dir}/questions")
+    known = read_table(spark, folder, "instruction_rows").select("row_id", without_case_and_space("instruction").alias("text"))
+    known = known.filter(F.length("text") >= 2).groupBy("text").agg(F.min("row_id").alias("id"))
+    known = write_table(known, f"{out_dir}/instructions")
+    missing = unlike_all(asked.select("id", "text"), known, f"{out_dir}/pairs")
+    return missing.join(asked.select("id", "prompts"), "id").select(F.col("text").alias("question"), "prompts")
