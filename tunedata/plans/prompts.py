@@ -58,10 +58,14 @@ def approx_sessions_by_day(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 def most_repeated_prompts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` prompt texts sent most often (distinct prompts), with their sessions."""
-    p = _prompts(spark, folder, ["session_id", "text"]).filter(F.col("text").isNotNull())
-    g = p.groupBy("text").agg(
+    log = read_table(spark, folder, "chat_prompts").filter(F.col("text").isNotNull())
+    log = log.select("prompt_id", "session_id", "text", F.sha2("text", 256).alias("digest"))
+    counts = distinct_prompts(log, ["session_id", "digest"]).groupBy("digest").agg(
         F.count(F.lit(1)).alias("prompts"), F.count_distinct("session_id").alias("sessions")
     )
+    # Only texts sent often enough to be among the first k are moved.
+    least = counts.select("prompts").orderBy(F.col("prompts").desc()).limit(k).agg(F.min("prompts"))
+    g = counts.filter(F.col("prompts") >= least.scalar()).join(log.select("digest", "text"), "digest").distinct()
     r = _ranked(g, [F.col("prompts").desc(), F.col("text").asc()], k)
     return r.select("rank", "text", "prompts", "sessions")
 
