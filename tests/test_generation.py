@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -66,6 +68,24 @@ def test_settings_without_sampling_or_limits():
     assert greedy.tolist() == scores.argmax(axis=1).tolist() == generation.choose(scores, narrow, draw.random(50)).tolist()
 
 
+def test_many_prompts_are_continued_without_a_copy_of_their_inputs_each():
+    draw = np.random.default_rng(3)
+    shapes = {"embed_tokens": (258, 32), "embed_positions": (256, 32), "lm_head": (258, 32)}
+    model = {n: draw.normal(size=shapes.get(n, (32, 32))) / 4 for n in [*shapes, "q_proj", "k_proj", "v_proj", "o_proj"]}
+    setting = {"max_new_tokens": 9, "temperature": 0.7, "do_sample": True, "top_p": 0.9, "top_k": 50,
+               "repetition_penalty": 0.9, "no_repeat_ngram_size": 2}
+    prompts = [bytes(draw.integers(0, 256, 1 + k % 60).tolist()) for k in range(256)]
+    tracemalloc.start()
+    found = generation.generate(model, prompts, [*range(256)], setting)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Inputs, keys and values of 256 prompts at all positions are 50 MB.
+    assert peak < 25e6
+    for prompt, new in zip(prompts, found):
+        for k, one in enumerate(new):
+            assert one in _allowed(model, [*prompt, *new[:k]], setting)
+
+
 def test_gradients_match_small_changes_of_the_loss():
     draw = np.random.default_rng(2)
     shapes = {"embed_tokens": (9, 4), "embed_positions": (6, 4), "lm_head": (9, 4)}
