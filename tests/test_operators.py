@@ -136,6 +136,19 @@ def test_tokenize_runs_python_once(spark):
     assert plan.count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("max_ids", [1, 4, 256])
+def test_byte_windows_need_no_python_worker(spark, max_ids):
+    # Made-up texts: the prompts above, a zero byte, spaces and characters of one to four bytes.
+    texts = [*PROMPTS, "\0", " \n ", "".join(map(chr, range(1, 2048, 7))), "é€😀" * 40, "a" * 255, "a" * 256]
+    df = spark.createDataFrame(list(enumerate(texts)), "row_id int, prompt string")
+    t = tokenize(df, "prompt", ByteTokenizer(), max_ids=max_ids, keep_text=False)
+    assert t.columns == ["row_id", "ids"]
+    plan = t._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan
+    want = {i: None if x is None else [*x.encode("utf-8"), 256][:max_ids] for i, x in enumerate(texts)}
+    assert {r.row_id: r.ids for r in t.collect()} == want
+
+
 def _write_lines(path, records):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as f:

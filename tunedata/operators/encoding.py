@@ -3,7 +3,8 @@
 Token ids are produced in Arrow batches by ``mapInArrow``: each Python worker
 receives a column of prompts, encodes the whole batch at once and hands back
 a ``list<int32>`` column, with no per-row round trip between the JVM and
-Python. Truncation, padding, masks and labels then run as JVM expressions.
+Python. Byte ids for a training window need no Python: they are a JVM
+expression, as are truncation, padding, masks and labels.
 
 Tokenizers are small picklable objects shipped with the task closure:
 
@@ -78,6 +79,17 @@ class ByteTokenizer:
         """Encoded length including the end-of-sequence id, computed in the JVM."""
         return (F.octet_length(text) + F.lit(1)).cast("int")
 
+    def window_expr(self, text: Column, max_ids: int) -> Column:
+        """The first ``max_ids`` ids, computed in the JVM.
+
+        In Latin-1 every byte is the character with its own number.
+        """
+        head = F.substring(text.cast("binary"), 1, max_ids)
+        ids = F.transform(F.split(F.decode(head, "ISO-8859-1"), ""), lambda c: F.ascii(c))
+        # An empty text splits into one empty string, which has no id.
+        body = F.slice(ids, 1, F.length(head))
+        return F.slice(F.concat(body, F.array(F.lit(self.eos_id))), 1, max_ids)
+
 
 _LOADED: dict[str, object] = {}
 
@@ -127,16 +139,24 @@ class JsonTokenizer:
     def length_expr(self, text: Column) -> Column | None:
         return None
 
+    def window_expr(self, text: Column, max_ids: int) -> Column | None:
+        return None
+
 
 def tokenize(df: DataFrame, text_col: str, tokenizer, out_col: str = "ids", *, max_ids: int | None = None,
              keep_text: bool = True) -> DataFrame:
     """Append ``out_col``: the ids of ``text_col`` followed by the end id (null text: null).
 
-    With ``max_ids`` only so many ids leave Python. Every input column passes
-    through unchanged, but for the text unless ``keep_text``. The encoder runs once per row
-    inside one Python map stage, so filtering or projecting on ``out_col``
-    afterwards never encodes a row twice.
+    With ``max_ids`` only the first so many ids are kept, and a tokenizer that can give them
+    as a JVM expression does so, without moving texts and ids through Python workers. Every
+    input column passes through unchanged, but for the text unless ``keep_text``. Otherwise
+    the encoder runs once per row inside one Python map stage, so filtering or projecting on
+    ``out_col`` afterwards never encodes a row twice.
     """
+    window = None if max_ids is None else tokenizer.window_expr(F.col(text_col), max_ids)
+    if window is not None:
+        kept = [c for c in df.columns if keep_text or c != text_col]
+        return df.select(*kept, window.alias(out_col))
     fields = [f for f in df.schema.fields if keep_text or f.name != text_col]
     fields.append(StructField(out_col, ArrayType(IntegerType()), True))
     schema = StructType(fields)
